@@ -72,7 +72,8 @@ def read_kafka_batch(spark: SparkSession, options: dict) -> DataFrame:
 def read_envelope_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Envelope rows dumped as Parquet files, read as a stream (a replayable stand-in for a topic)."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", file_glob) \
+        .option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
