@@ -9,6 +9,7 @@ still emitted.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from typing import Callable
 
 import pandas as pd
@@ -19,34 +20,64 @@ from riverbed.session import ship_package
 
 
 def _resolve(keys: list, fetch: Callable, capacity: int, timeout_seconds: float, fallback) -> dict:
+    """Resolve keys with at most ``capacity`` calls in flight; each call has its own deadline.
+
+    A call past its deadline gives ``fallback`` and frees its slot at once. Its thread is left to
+    finish on its own (a running call cannot be interrupted), so the pool allows extra threads.
+    """
     answers: dict = {}
-    for start in range(0, len(keys), capacity):
-        wave = keys[start:start + capacity]
-        pool = cf.ThreadPoolExecutor(max_workers=capacity)
-        futures = {pool.submit(fetch, k): k for k in wave}
-        done, pending = cf.wait(futures, timeout=timeout_seconds)
-        for fut in done:
-            try:
-                answers[futures[fut]] = fut.result()
-            except Exception:
-                answers[futures[fut]] = fallback
-        for fut in pending:
-            answers[futures[fut]] = fallback
-        # slow calls are abandoned, not awaited: the next wave gets a fresh pool
+    pool = cf.ThreadPoolExecutor(max_workers=capacity * 4)
+    waiting = list(reversed(keys))
+    in_flight: dict = {}
+    try:
+        while waiting or in_flight:
+            while waiting and len(in_flight) < capacity:
+                k = waiting.pop()
+                in_flight[pool.submit(fetch, k)] = (k, time.monotonic() + timeout_seconds)
+            next_deadline = min(d for _, d in in_flight.values())
+            done, _ = cf.wait(list(in_flight), timeout=max(0.0, next_deadline - time.monotonic()),
+                              return_when=cf.FIRST_COMPLETED)
+            for fut in done:
+                k, _ = in_flight.pop(fut)
+                try:
+                    answers[k] = fut.result()
+                except Exception:
+                    answers[k] = fallback
+            now = time.monotonic()
+            for fut, (k, deadline) in list(in_flight.items()):
+                if deadline <= now:
+                    answers[k] = fallback
+                    del in_flight[fut]
+    finally:
         pool.shutdown(wait=False, cancel_futures=True)
     return answers
 
 
 def lookup_remote(df: DataFrame, key: str, out: str, fetch: Callable, capacity: int = 10,
-                  timeout_seconds: float = 5.0, fallback=None, out_type: T.DataType = T.StringType()) -> DataFrame:
-    """Add ``out = fetch(key)`` to every row, with at most ``capacity`` calls in flight per task."""
-    ship_package(df.sparkSession)
+                  timeout_seconds: float = 5.0, fallback=None, out_type: T.DataType = T.StringType(),
+                  cache_size: int = 100_000, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out = fetch(key)`` to every row, with at most ``capacity`` calls in flight per task.
+
+    Rows are hash-partitioned by key into ``num_partitions`` tasks (default: the shuffle partition
+    count) so the calls run in parallel even when the input is small enough for adaptive execution
+    to merge it into one task, and each task sees only its share of the keys.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.repartition(n, key)
     schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
 
     def run(batches):
+        cache: dict = {}
         for pdf in batches:
             keys = [k for k in pd.unique(pdf[key]) if k is not None and not (isinstance(k, float) and pd.isna(k))]
-            answers = _resolve(keys, fetch, capacity, timeout_seconds, fallback)
+            answers = {k: cache[k] for k in keys if k in cache}
+            fresh = _resolve([k for k in keys if k not in answers], fetch, capacity, timeout_seconds, fallback)
+            answers.update(fresh)
+            for k, v in fresh.items():
+                if len(cache) < cache_size and v is not fallback and v != fallback:
+                    cache[k] = v
             result = pdf.copy()
             result[out] = [answers.get(k) if k is not None else None for k in pdf[key]]
             yield result
