@@ -58,9 +58,10 @@ def tick_totals(df: DataFrame, key: str, ts: str, watch: DataFrame, first_offset
     is a small table of keys (one column named like ``key``).
     """
     p_us, o_us = int(period_ms) * 1000, int(first_offset_ms) * 1000
-    bounds = df.agg(F.min(micros(ts)).alias("_s"), F.max(micros(ts)).alias("_e"))
-    # ``watch`` and ``bounds`` are small by construction (a watch list and one row)
-    watched = df.join(F.broadcast(watch.select(key).distinct()), key).crossJoin(F.broadcast(bounds))
+    # first and last message times are scalar subqueries; the watch list is small by construction
+    first_us, last_us = df.agg(F.min(micros(ts))).scalar(), df.agg(F.max(micros(ts))).scalar()
+    watched = df.join(F.broadcast(watch.select(key).distinct()), key) \
+        .withColumn("_s", first_us).withColumn("_e", last_us)
     tick_of = F.greatest(F.lit(0), F.ceil((micros(ts) - F.col("_s") - o_us) / F.lit(p_us))).cast("bigint")
     per_tick = watched.groupBy(key, tick_of.alias("_k")).agg(F.count(F.lit(1)).alias("_n"), F.first("_s").alias("_s"),
                                                            F.first("_e").alias("_e"))
