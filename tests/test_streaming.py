@@ -72,3 +72,44 @@ def test_streaming_pv_uv_matches_replay_when_each_message_is_a_batch(spark):
     ann0 = (("ann", dt.datetime(2026, 3, 1, 0, 0, 0)))
     assert replay[ann0] == (2, 1) and got[ann0] == (2, 1)
     assert ("bob", dt.datetime(2026, 3, 1, 0, 0, 0)) not in replay
+
+
+def test_daily_item_counts_stream_final_counts_equal_batch(spark):
+    from riverbed.plans.item_views import daily_item_totals
+    from riverbed.streaming.daily_counts import daily_item_counts_stream
+    t0 = dt.datetime(2026, 3, 1, 15, 59, 50)
+    # made-up views around UTC+8 midnight, in time order, plus an invalid one
+    texts = ["2026/3/1 23:59:58,item_1", "2026/3/1 23:59:59,item_1", "2026/3/2 0:0:0,item_1",
+             "2026/03/02 00:00:01, item_1", "bad-time,item_2", "2026/3/2 0:0:5,item_2"]
+    rows = [(None, t.encode(), "item_views", 0, i, t0 + dt.timedelta(seconds=i)) for i, t in enumerate(texts)]
+    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    for i in range(0, len(rows), 2):
+        _envelopes(spark, rows[i:i + 2]).coalesce(1).write.parquet(f"{inbox}/d{i}")
+
+    def sink(df, batch_id):
+        df.write.mode("append").parquet(out)
+
+    writer = daily_item_counts_stream(read_envelope_stream(spark, inbox, max_files_per_trigger=1)) \
+        .writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", ckpt)
+    run_available(writer)
+    final = spark.read.parquet(out).groupBy("day", "item").max("count").collect()
+    got = {(r.day, r.item): r["max(count)"] for r in final}
+    want = {(r.day, r.item): r.views for r in daily_item_totals(_envelopes(spark, rows)).collect()}
+    assert got == want
+    assert want[(dt.date(2026, 3, 1), "item_1")] == 2 and want[(dt.date(2026, 3, 2), " item_1")] == 1
+
+
+def test_student_stream_equals_batch_parse(spark, tmp_path):
+    from riverbed.plans.catalog_jobs import parse_students
+    from riverbed.streaming.students import students_to_table
+    folder = tmp_path / "students"
+    folder.mkdir()
+    (folder / "a.txt").write_text("1,ann,20\n2,bob,x\n", encoding="utf-8")
+    (folder / "b.txt").write_text("1,ann,20\n 3,cy,4\n4,dee,5\n", encoding="utf-8")
+    lines = spark.readStream.option("maxFilesPerTrigger", "1").text(str(folder)).withColumnRenamed("value", "line")
+    table, quarantine, ckpt = scratch_path(spark, "t"), scratch_path(spark, "q"), scratch_path(spark, "c")
+    students_to_table(lines, table, quarantine, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("id", "name", "age").collect())
+    good, bad = parse_students(spark.read.text(str(folder)).withColumnRenamed("value", "line"))
+    assert got == sorted(tuple(r) for r in good.collect()) == [(1, "ann", 20), (1, "ann", 20), (4, "dee", 5)]
+    assert spark.read.parquet(quarantine).count() == bad.count() == 2
