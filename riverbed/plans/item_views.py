@@ -175,3 +175,28 @@ def item_count_ttl(msgs: DataFrame, ttl_hours: int = 6) -> DataFrame:
 def item_count_ttl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_count_ttl(view_messages(spark, tables_dir))
 
+
+
+# Valid, kept and late views per day.
+ITEM_VIEW_LATENESS_SQL = f"""
+SELECT v.day, v.views, coalesce(k.kept, 0)::BIGINT AS kept, (v.views - coalesce(k.kept, 0))::BIGINT AS late,
+       (v.views - coalesce(k.kept, 0)) / v.views AS late_share
+FROM (SELECT day, count(*)::BIGINT AS views FROM {_VIEWS} GROUP BY day) v
+LEFT JOIN (SELECT day, count(*)::BIGINT AS kept FROM {_KEPT} GROUP BY day) k USING (day)
+"""
+
+
+def item_view_lateness(msgs: DataFrame, delay_seconds: int = DAY_DELAY_SECONDS) -> DataFrame:
+    """Per UTC+8 day: valid views, views a streaming job keeps, views it drops as late, and the
+    late share - how much a daily report loses to the watermark."""
+    views = valid_item_views(msgs)
+    kept = drop_late(views, "event_time", day_end_instant(F.col("day"), ITEM_VIEW_UTC_OFFSET), delay_seconds)
+    all_days = views.groupBy("day").agg(F.count(F.lit(1)).alias("views"))
+    kept_days = kept.groupBy("day").agg(F.count(F.lit(1)).alias("kept"))
+    out = all_days.join(kept_days, "day", "left").fillna(0, ["kept"])
+    return out.select("day", "views", "kept", (F.col("views") - F.col("kept")).alias("late"),
+                      ((F.col("views") - F.col("kept")) / F.col("views")).alias("late_share"))
+
+
+def item_view_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return item_view_lateness(view_messages(spark, tables_dir))

@@ -34,3 +34,30 @@ def topic_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_replay_from_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_from_time(topic_union_job(spark, tables_dir), "person_events|heartbeats", "2026-03-02 00:00:00")
+
+
+# Copies per topic partition.
+TOPIC_REDELIVERY_REPORT_SQL = f"""
+SELECT topic, partition, count(*)::BIGINT AS rows, count(DISTINCT "offset")::BIGINT AS messages,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS redelivered,
+       min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({TOPIC_UNION_SQL}) GROUP BY topic, partition
+"""
+
+
+def redelivery_report(messages: DataFrame) -> DataFrame:
+    """Per topic partition: rows, distinct messages and the copies a consumer restart added.
+
+    Counting per (topic, partition, offset) first is a partial aggregate, so the shuffle carries one
+    row per message, never the payload.
+    """
+    from pyspark.sql import functions as F
+    per_offset = messages.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages"),
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("redelivered"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
+def topic_redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return redelivery_report(topic_union_job(spark, tables_dir))

@@ -22,6 +22,9 @@ CASES = [
     (hb.heartbeat_idle_timeout_job, hb.HEARTBEAT_IDLE_TIMEOUT_SQL, ["name", "last_seen", "fires_at", "count"]),
     (hb.heartbeat_relay_job, hb.HEARTBEAT_RELAY_SQL, ["name", "tick", "count"]),
     (tp.topic_union_job, tp.TOPIC_UNION_SQL, ["key", "value", "topic", "partition", "offset", "timestamp"]),
+    (iv.item_view_lateness_job, iv.ITEM_VIEW_LATENESS_SQL, ["day", "views", "kept", "late", "late_share"]),
+    (tp.topic_redelivery_report_job, tp.TOPIC_REDELIVERY_REPORT_SQL,
+     ["topic", "partition", "rows", "messages", "redelivered", "first_offset", "last_offset"]),
     (tp.topic_replay_from_time_job, tp.TOPIC_REPLAY_FROM_TIME_SQL,
      ["topic", "partition", "offset", "timestamp", "key_text", "value_text"]),
 ]
