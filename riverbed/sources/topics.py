@@ -93,3 +93,26 @@ def replay_from_time(messages: DataFrame, pattern: str, start) -> DataFrame:
                       F.col("key").cast("string").alias("key_text"),
                       F.col("value").cast("string").alias("value_text")))
     return distinct_messages(picked)
+
+
+def json_stream(messages: DataFrame, schema, computed: dict | None = None, watermark: tuple[str, str] | None = None,
+                view: str | None = None) -> DataFrame:
+    """Declare a typed table over JSON message values: decode with ``schema`` (fields read as
+    strings are safest), add ``computed`` columns (name -> Column), and optionally set a watermark
+    ``(column, delay)`` and register the result as a temporary view for SQL. Batch or stream."""
+    decoded = messages.select(F.from_json(F.col("value").cast("string"), schema).alias("_j"), "timestamp") \
+        .select("_j.*", F.col("timestamp").alias("broker_time"))
+    for name, expr in (computed or {}).items():
+        decoded = decoded.withColumn(name, expr)
+    if watermark:
+        decoded = decoded.withWatermark(*watermark)
+    if view:
+        decoded.createOrReplaceTempView(view)
+    return decoded
+
+
+def stream_sql(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Register a (streaming) DataFrame under ``view`` and return the result of a SQL query over it,
+    itself a stream when the input is one."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)

@@ -113,3 +113,23 @@ def test_student_stream_equals_batch_parse(spark, tmp_path):
     good, bad = parse_students(spark.read.text(str(folder)).withColumnRenamed("value", "line"))
     assert got == sorted(tuple(r) for r in good.collect()) == [(1, "ann", 20), (1, "ann", 20), (4, "dee", 5)]
     assert spark.read.parquet(quarantine).count() == bad.count() == 2
+
+
+def test_json_stream_with_sql_over_a_stream(spark):
+    from pyspark.sql import functions as F
+
+    from riverbed.sources.topics import json_stream, stream_sql
+    t0 = dt.datetime(2026, 3, 1)
+    # made-up transactions, one not valid JSON
+    values = [{"id": "1", "amount": 500}, {"id": "2", "amount": "120.5"}, {"id": "1", "amount": 301}]
+    rows = [(None, json.dumps(v).encode(), "transactions", 0, i, t0 + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
+    rows.append((None, b'{"id": "3", "amo', "transactions", 0, 9, t0))
+    inbox, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "ckpt")
+    _envelopes(spark, rows).write.parquet(f"{inbox}/d0")
+    typed = json_stream(read_envelope_stream(spark, inbox), "id string, amount string",
+                        {"amount_value": F.col("amount").try_cast("double")}, ("broker_time", "5 seconds"))
+    big = stream_sql(typed, "txn_stream", "SELECT id, amount_value FROM txn_stream WHERE amount_value > 300")
+    assert big.isStreaming
+    name = "big_" + os.urandom(4).hex()
+    run_available(big.writeStream.format("memory").queryName(name).option("checkpointLocation", ckpt))
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [("1", 301.0), ("1", 500.0)]
