@@ -8,7 +8,7 @@ from riverbed.session import scratch_path
 from riverbed.sources.topics import ENVELOPE_SCHEMA, read_envelope_stream
 from riverbed.streaming.archive import archive_topic
 from riverbed.streaming.pv_uv import pv_uv_stream
-from riverbed.streaming.runner import run_available
+from riverbed.streaming.runner import run_available, run_until_caught_up
 from riverbed.streaming.word_counts import stream_file_word_count
 
 
@@ -133,3 +133,29 @@ def test_json_stream_with_sql_over_a_stream(spark):
     name = "big_" + os.urandom(4).hex()
     run_available(big.writeStream.format("memory").queryName(name).option("checkpointLocation", ckpt))
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("1", 301.0), ("1", 500.0)]
+
+
+def test_expiring_counts_restart_after_quiet_period(spark):
+    import time as _time
+
+    from riverbed.streaming.ttl_counts import expiring_item_counts
+    t0 = dt.datetime(2026, 3, 1, 2, 0, 0)
+    texts = ["2026/3/1 10:0:0,item_1", "2026/3/1 10:0:1,item_1", "2026/3/1 10:0:2,item_2", "2026/3/1 10:0:3,item_1"]
+    rows = [(None, t.encode(), "item_views", 0, i, t0 + dt.timedelta(seconds=i)) for i, t in enumerate(texts)]
+    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+
+    def sink(df, batch_id):
+        df.write.mode("append").parquet(out)
+
+    def run():
+        writer = expiring_item_counts(read_envelope_stream(spark, inbox), ttl_ms=1500).writeStream \
+            .outputMode("append").foreachBatch(sink).option("checkpointLocation", ckpt)
+        run_until_caught_up(writer, timeout_seconds=120)
+
+    _envelopes(spark, rows[:3]).write.parquet(f"{inbox}/d0")
+    run()
+    _time.sleep(4)
+    _envelopes(spark, rows[3:]).write.parquet(f"{inbox}/d1")
+    run()
+    got = {r.offset: r["count"] for r in spark.read.parquet(out).collect()}
+    assert got == {0: 1, 1: 2, 2: 1, 3: 1}
