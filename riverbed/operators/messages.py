@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.json import decode_object, is_object
 from riverbed.functions.numbers import parse_double, parse_long
-from riverbed.functions.times import (SLASHED_LOOSE, SLASHED_LOOSE_TEXT, day_at_offset,
-                                      epoch_millis_to_second, message_time, parse_time,
-                                      wall_time_to_instant)
+from riverbed.functions.times import (SLASHED_LOOSE, SLASHED_LOOSE_TEXT, epoch_millis_to_second,
+                                      message_time, parse_time, wall_time_to_instant)
+from riverbed.sources.topics import distinct_messages
 
 TRANSACTION_FIELDS = ["id", "name", "amount", "massage_timestamp"]
 PERSON_FIELDS = ["name", "age", "city", "address", "ts"]
@@ -100,9 +100,4 @@ def decode_item_views(messages: DataFrame, keep: tuple = ("topic", "partition",
 
 def valid_item_views(messages: DataFrame) -> DataFrame:
     """Decoded, valid item views, each (partition, offset) once."""
-    from riverbed.sources.topics import distinct_messages
     return distinct_messages(decode_item_views(messages).where("valid")).drop("valid")
-
-
-__all__ = ["decode_transactions", "decode_person_events", "decode_heartbeats", "decode_item_views",
-           "valid_item_views", "day_at_offset", "ITEM_VIEW_UTC_OFFSET"]
