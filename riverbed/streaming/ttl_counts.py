@@ -27,11 +27,15 @@ OUTPUT_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.Str
 
 
 class ExpiringCounter(StatefulProcessor):
-    def __init__(self, ttl_ms: int):
+    """Per-key running count with one output row per input row; ``ttl_ms=None`` never expires."""
+
+    def __init__(self, ttl_ms: int | None):
         self.ttl_ms = ttl_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]), self.ttl_ms)
+        schema = T.StructType([T.StructField("n", T.LongType())])
+        self.count = handle.getValueState("count", schema, self.ttl_ms) if self.ttl_ms else \
+            handle.getValueState("count", schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         views = pd.concat(list(rows), ignore_index=True).sort_values(["timestamp", "partition", "offset"])
@@ -46,7 +50,9 @@ class ExpiringCounter(StatefulProcessor):
         pass
 
 
-def expiring_item_counts(messages: DataFrame, ttl_ms: int = 6 * 3600 * 1000) -> DataFrame:
+def expiring_item_counts(messages: DataFrame, ttl_ms: int | None = 6 * 3600 * 1000) -> DataFrame:
+    """One row per valid view with its (day, item) count; state expires after ``ttl_ms`` of
+    processing time without a view (never when ``ttl_ms`` is None)."""
     spark = messages.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -54,3 +60,8 @@ def expiring_item_counts(messages: DataFrame, ttl_ms: int = 6 * 3600 * 1000) ->
     return views.groupBy("day", "item").transformWithStateInPandas(
         statefulProcessor=ExpiringCounter(ttl_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="ProcessingTime")
+
+
+def per_view_item_counts(messages: DataFrame) -> DataFrame:
+    """The new (day, item) count for every view as it arrives (per-record output), never expiring."""
+    return expiring_item_counts(messages, ttl_ms=None)

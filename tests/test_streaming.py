@@ -159,3 +159,25 @@ def test_expiring_counts_restart_after_quiet_period(spark):
     run()
     got = {r.offset: r["count"] for r in spark.read.parquet(out).collect()}
     assert got == {0: 1, 1: 2, 2: 1, 3: 1}
+
+
+def test_per_view_counts_stream_equals_replay(spark):
+    from riverbed.plans.item_views import daily_item_running_count
+    from riverbed.streaming.ttl_counts import per_view_item_counts
+    t0 = dt.datetime(2026, 3, 1, 15, 59, 56)
+    texts = ["2026/3/1 23:59:56,a", "2026/3/1 23:59:57,a", "2026/3/1 23:59:58,b", "2026/3/1 23:59:59,a",
+             "2026/3/2 0:0:0,a", "2026/3/2 0:0:1,b", "2026/3/2 0:0:2,a"]
+    rows = [(None, t.encode(), "item_views", 0, i, t0 + dt.timedelta(seconds=i)) for i, t in enumerate(texts)]
+    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    for i in range(0, len(rows), 3):
+        _envelopes(spark, rows[i:i + 3]).coalesce(1).write.parquet(f"{inbox}/d{i}")
+
+    def sink(df, batch_id):
+        df.write.mode("append").parquet(out)
+
+    writer = per_view_item_counts(read_envelope_stream(spark, inbox, max_files_per_trigger=1)).writeStream \
+        .outputMode("append").foreachBatch(sink).option("checkpointLocation", ckpt)
+    run_until_caught_up(writer, timeout_seconds=120)
+    got = sorted((r.offset, r["count"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r.offset, r["count"]) for r in daily_item_running_count(_envelopes(spark, rows)).collect())
+    assert got == want == [(0, 1), (1, 2), (2, 1), (3, 3), (4, 1), (5, 1), (6, 2)]
