@@ -76,3 +76,66 @@ def publish_reports(reports: DataFrame, publish, checkpoint: str, every: str = "
     (for example ``streaming.archive.kafka_publisher``); the checkpoint is written every trigger."""
     return (reports.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+SILENCE_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("last_seen", T.TimestampType()),
+                               T.StructField("fires_at", T.TimestampType()), T.StructField("count", T.LongType())])
+
+
+class SilenceWatcher(StatefulProcessor):
+    """Lifetime count per key and an event-time timer ``gap_ms`` after the key's latest message.
+
+    Gaps inside one micro-batch, or between the previous batch and this one, are reported
+    directly; the timer reports the silence after the last message once the watermark passes it.
+    """
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("seen", T.StructType([T.StructField("n", T.LongType()),
+                                                                 T.StructField("last_ms", T.LongType())]))
+
+    def _row(self, key, last_ms: int, n: int) -> dict:
+        last = pd.Timestamp(last_ms, unit="ms")
+        return {"name": key[0], "last_seen": last, "fires_at": last + pd.Timedelta(milliseconds=self.gap_ms),
+                "count": n}
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        times = pd.concat(list(rows), ignore_index=True)["event_ms"].sort_values().to_numpy()
+        n, last_ms = (self.state.get()[0], self.state.get()[1]) if self.state.exists() else (0, None)
+        out = []
+        for t in times:
+            t = int(t)
+            if last_ms is not None and t != last_ms and t - last_ms > self.gap_ms:
+                out.append(self._row(key, last_ms, n))
+            n += 1
+            last_ms = t if last_ms is None else max(last_ms, t)
+        for old in self.handle.listTimers():
+            self.handle.deleteTimer(old)
+        self.handle.registerTimer(last_ms + self.gap_ms)
+        self.state.update((n, last_ms))
+        if out:
+            yield pd.DataFrame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        n, last_ms = self.state.get()
+        yield pd.DataFrame([self._row(key, last_ms, n)])
+
+    def close(self) -> None:
+        pass
+
+
+def silence_reports(messages: DataFrame, gap_seconds: int = 60, delay: str = "10 seconds") -> DataFrame:
+    """A stream of ``(name, last_seen, fires_at, count)`` whenever a name has been silent for more
+    than ``gap_seconds`` of broker time; the count is the name's lifetime total and never resets."""
+    spark = messages.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    beats = decode_heartbeats(messages, keep=("partition", "offset", "timestamp")).where("valid") \
+        .withWatermark("timestamp", delay) \
+        .select("name", "timestamp", (F.unix_micros("timestamp") / 1000).cast("long").alias("event_ms"))
+    return beats.groupBy("name").transformWithStateInPandas(
+        statefulProcessor=SilenceWatcher(gap_seconds * 1000), outputStructType=SILENCE_SCHEMA,
+        outputMode="Append", timeMode="EventTime")

@@ -40,3 +40,32 @@ def test_reports_tick_while_idle_and_never_decrease(spark):
     assert {r.name for r in got} <= {"LISI", "ZHAO"}
     ticks = [r.tick for r in lisi]
     assert all((b - a).total_seconds() == 1.0 for a, b in zip(ticks, ticks[1:]))
+
+
+def test_silences_from_event_time_timers_match_batch(spark):
+    from riverbed.plans.heartbeats import heartbeat_idle_timeout
+    from riverbed.streaming.heartbeats import silence_reports
+    from riverbed.streaming.runner import run_available
+    t0 = dt.datetime(2026, 3, 1)
+    # made-up beats: A has a 90 s gap, B a 30 s gap, then a late tick moves the watermark on
+    plan = [("A", 0), ("A", 10), ("B", 20), ("B", 50), ("A", 100), ("A", 100), ("B", 300), ("A", 400)]
+    rows = [(None, json.dumps({"NAME": n, "HEARTBEAT": "1"}).encode(), "heartbeats", 0, i, t0 + dt.timedelta(seconds=s))
+            for i, (n, s) in enumerate(plan)]
+    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    for i in range(0, len(rows), 2):
+        spark.createDataFrame(rows[i:i + 2], ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{inbox}/d{i}")
+
+    def sink(df, batch_id):
+        df.write.mode("append").parquet(out)
+
+    writer = silence_reports(read_envelope_stream(spark, inbox, max_files_per_trigger=1), delay="1 second") \
+        .writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", ckpt)
+    run_available(writer, timeout_seconds=120)
+    got = sorted((r.name, r.last_seen, r["count"]) for r in spark.read.parquet(out).collect())
+    batch = heartbeat_idle_timeout(spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+    # the final silences of each name fire only when a later watermark passes them
+    wm = t0 + dt.timedelta(seconds=400 - 1)
+    want = sorted((r.name, r.last_seen, r["count"]) for r in batch.collect()
+                  if r.fires_at < wm)
+    assert got == want
+    assert ("A", t0 + dt.timedelta(seconds=10), 2) in got
