@@ -18,15 +18,38 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def object_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]
+def object_schema(names: list[str], typed: tuple = ()) -> T.StructType:
+    return T.StructType([T.StructField(n, T.VariantType() if n in typed else T.StringType()) for n in names]
                         + [T.StructField(CORRUPT, T.StringType())])
 
 
-def decode_object(value, names: list[str]) -> Column:
-    """Struct of the named fields as text plus the corrupt-record marker (names are case-sensitive)."""
+def decode_object(value, names: list[str], typed: tuple = ()) -> Column:
+    """Struct of the named fields plus the corrupt-record marker (names are case-sensitive).
+
+    Fields are read as text, except those in ``typed``, which are kept as variants so callers can
+    tell a JSON string from a number (see ``variant_text`` and ``variant_kind``).
+    """
     text = _col(value).cast("string")
-    return F.from_json(text, object_schema(names), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(text, object_schema(names, tuple(typed)),
+                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def variant_text(v: Column) -> Column:
+    """A scalar JSON value as text: a string's content or a number's decimal text."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def variant_kind(v: Column) -> Column:
+    """The JSON type of a value: 'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'VOID', ..."""
+    return F.schema_of_variant(v)
+
+
+def is_json_string(v: Column) -> Column:
+    return variant_kind(v) == F.lit("STRING")
+
+
+def is_json_integer(v: Column) -> Column:
+    return variant_kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def is_object(decoded: Column, value) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import decode_object, is_object
+from riverbed.functions.json import decode_object, is_json_integer, is_json_string, is_object, variant_text
 from riverbed.functions.numbers import parse_double, parse_long
-from riverbed.functions.times import (SLASHED_LOOSE, SLASHED_LOOSE_TEXT, epoch_millis_to_second,
-                                      message_time, parse_time, wall_time_to_instant)
+from riverbed.functions.times import (DASHED_SECONDS, DASHED_SECONDS_TEXT, SLASHED_LOOSE, SLASHED_LOOSE_TEXT,
+                                      epoch_millis_to_second, epoch_millis_to_time, parse_time,
+                                      wall_time_to_instant)
 from riverbed.sources.topics import distinct_messages
 
 TRANSACTION_FIELDS = ["id", "name", "amount", "massage_timestamp"]
@@ -26,20 +27,26 @@ ITEM_VIEW_UTC_OFFSET = 8
 def decode_transactions(messages: DataFrame, keep: tuple = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """Transaction JSON ``{"id", "name", "amount", "massage_timestamp"}`` to typed columns.
 
-    Adds ``is_object``, ``id`` and ``name`` as text, ``amount`` (a number or numeric string, else
-    NULL), ``event_time`` (``yyyy-MM-dd HH:mm:ss`` UTC or epoch milliseconds, else NULL) and the raw
-    ``massage_timestamp`` text.
+    Adds ``is_object``; ``id`` (only a JSON string counts); ``name`` as given (text, also for a
+    number) with ``name_is_string``; ``amount`` (a number or numeric string, else NULL);
+    ``event_time`` (a ``yyyy-MM-dd HH:mm:ss`` string in UTC, or a JSON integer of epoch
+    milliseconds, else NULL) and the ``massage_timestamp`` field as text.
     """
-    j = decode_object(F.col("value"), TRANSACTION_FIELDS)
+    j = decode_object(F.col("value"), TRANSACTION_FIELDS, typed=("id", "name", "massage_timestamp"))
     obj = is_object(j, F.col("value"))
+    stamp = j["massage_timestamp"]
+    stamp_text = variant_text(stamp)
+    event_time = F.when(is_json_string(stamp), parse_time(stamp_text, DASHED_SECONDS, DASHED_SECONDS_TEXT)) \
+        .when(is_json_integer(stamp), epoch_millis_to_time(stamp_text.try_cast("bigint")))
     return messages.select(
         *keep,
         obj.alias("is_object"),
-        F.when(obj, j["id"]).alias("id"),
-        F.when(obj, j["name"]).alias("name"),
+        F.when(obj & is_json_string(j["id"]), variant_text(j["id"])).alias("id"),
+        F.when(obj, variant_text(j["name"])).alias("name"),
+        F.when(obj, is_json_string(j["name"])).alias("name_is_string"),
         F.when(obj, parse_double(j["amount"])).alias("amount"),
-        F.when(obj, message_time(j["massage_timestamp"])).alias("event_time"),
-        F.when(obj, j["massage_timestamp"]).alias("massage_timestamp"),
+        F.when(obj, event_time).alias("event_time"),
+        F.when(obj, stamp_text).alias("massage_timestamp"),
     )
 
 
@@ -66,13 +73,13 @@ def decode_heartbeats(messages: DataFrame, keep: tuple = ("topic", "partition",
 
     ``valid`` marks objects with a non-null NAME and an integer HEARTBEAT (number or integer text).
     """
-    j = decode_object(F.col("value"), HEARTBEAT_FIELDS)
+    j = decode_object(F.col("value"), HEARTBEAT_FIELDS, typed=("NAME",))
     obj = is_object(j, F.col("value"))
     beat = parse_long(j["HEARTBEAT"])
     return messages.select(
         *keep,
-        (obj & j["NAME"].isNotNull() & beat.isNotNull()).alias("valid"),
-        F.when(obj, j["NAME"]).alias("name"),
+        (obj & is_json_string(j["NAME"]) & beat.isNotNull()).alias("valid"),
+        F.when(obj, variant_text(j["NAME"])).alias("name"),
         F.when(obj, beat).alias("beat"),
     )
 

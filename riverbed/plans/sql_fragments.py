@@ -48,7 +48,8 @@ def message_time_field(name: str) -> str:
 def transactions(distinct: bool = True) -> str:
     """Decoded transaction messages."""
     return (f"(SELECT topic, partition, \"offset\", \"timestamp\", key, value, s, obj, "
-            f"{text_field('id')} AS id, {text_field('name')} AS name, {decimal_field('amount')} AS amount, "
+            f"CASE WHEN obj AND json_type(s, '$.id') = 'VARCHAR' THEN json_extract_string(s, '$.id') END AS id, "
+            f"{text_field('name')} AS name, {decimal_field('amount')} AS amount, "
             f"{message_time_field('massage_timestamp')} AS event_time, "
             f"{text_field('massage_timestamp')} AS massage_timestamp "
             f"FROM {json_object_source('txn_messages', distinct)})")

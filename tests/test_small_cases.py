@@ -82,3 +82,22 @@ def test_late_row_dropped_only_after_its_window_closed(spark):
     got = {r.window_start.minute: r.pv for r in kept.collect()}
     # second 1 arrives while [0, 60) is open (watermark 45 s); second 2 after second 70 closed it
     assert got == {0: 2, 1: 1}
+
+
+def test_json_types_decide_ids_and_times(spark):
+    from riverbed.plans import heartbeats as hb
+    t = dt.datetime(2026, 3, 1)
+    # made-up messages: a numeric id, a quoted-digit timestamp, a numeric timestamp, a dashed string
+    vals = ['{"id": 5, "amount": 1, "massage_timestamp": "2026-03-01 00:00:01"}',
+            '{"id": "6", "amount": "2", "massage_timestamp": "1772323200000"}',
+            '{"id": "7", "amount": 3, "massage_timestamp": 1772323200000}',
+            '{"id": "8", "name": 42, "massage_timestamp": "2026/03/01 00:00:01"}']
+    got = {r.offset: (r.id, r.event_time) for r in tx.decode_transactions(_env(spark, vals, [t] * 4)).collect()}
+    assert got[0] == (None, dt.datetime(2026, 3, 1, 0, 0, 1))
+    assert got[1] == ("6", None)
+    assert got[2] == ("7", dt.datetime(2026, 3, 1, 0, 0, 0))
+    assert got[3] == ("8", None)
+    assert [r.name for r in tx.distinct_names(_env(spark, vals, [t] * 4)).collect()] == []
+    beats = ['{"NAME": 7, "HEARTBEAT": "8"}', '{"NAME": "X", "HEARTBEAT": 8}', '{"NAME": "Y", "HEARTBEAT": "8.0"}']
+    totals = {r.name: r.beats for r in hb.heartbeat_totals(_env(spark, beats, [t] * 3)).collect()}
+    assert totals == {"X": 1}
