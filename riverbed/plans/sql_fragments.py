@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries that state what the jobs return.
+"""DuckDB SQL fragments shared by the SQL constants that state what the jobs return.
 
 They decode message payloads the same way the jobs do: a value is an object only when it is valid
 JSON whose top level is an object; fields are read as text; numbers must look like numbers.
