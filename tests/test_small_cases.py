@@ -19,6 +19,7 @@ def _env(spark, values, times, topic="t"):
 
 
 def test_joins_fill_missing_rows_only(spark):
+    # made-up people and cities
     people = spark.createDataFrame([(1, "张三"), (2, "李四"), (3, "王五"), (4, "赵六")], "id int, name string")
     cities = spark.createDataFrame([(1, "北京"), (2, "上海"), (3, None), (5, "杭州")], "id int, city string")
     counts = {how: join_with_fill(people, cities, "id", how).count() for how in ["inner", "left", "right", "full"]}
@@ -29,6 +30,7 @@ def test_joins_fill_missing_rows_only(spark):
 
 def test_lookup_default_marks_missing_rows(spark):
     ids = spark.createDataFrame([("1",), ("2",), ("3",)], "id string")
+    # made-up phone numbers
     phones = spark.createDataFrame([("1", "555"), ("2", None), (None, "999")], "id string, phone string")
     got = {r.id: (r.matched, r.phone) for r in lookup_default(ids, phones, "id", "phone", "0000").collect()}
     assert got == {"1": (True, "555"), "2": (True, None), "3": (False, "0000")}

@@ -30,6 +30,7 @@ def test_text_comma_split_matches_sql(spark, mid_dir, con):
 
 
 def test_word_rules_on_odd_rows(spark):
+    # made-up lines covering accents, Chinese text, blanks and case
     rows = [("p", 1, "Café 北京 a_b there's"), ("p", 2, ""), ("p", 3, "   "), ("p", 4, "CAFÉ café")]
     df = spark.createDataFrame(rows, "path string, line_no long, line string")
     got = {r.word: r.n for r in tj.word_count(df).collect()}
