@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from riverbed.operators.aggregates import word_count
 from riverbed.plans import person_events as pe
 from riverbed.session import scratch_path
@@ -116,8 +118,6 @@ def test_student_stream_equals_batch_parse(spark, tmp_path):
 
 
 def test_json_stream_with_sql_over_a_stream(spark):
-    from pyspark.sql import functions as F
-
     from riverbed.sources.topics import json_stream, stream_sql
     t0 = dt.datetime(2026, 3, 1)
     # made-up transactions, one not valid JSON
@@ -181,3 +181,21 @@ def test_per_view_counts_stream_equals_replay(spark):
     got = sorted((r.offset, r["count"]) for r in spark.read.parquet(out).collect())
     want = sorted((r.offset, r["count"]) for r in daily_item_running_count(_envelopes(spark, rows)).collect())
     assert got == want == [(0, 1), (1, 2), (2, 1), (3, 3), (4, 1), (5, 1), (6, 2)]
+
+
+def test_ingest_stream_restart_equals_batch_landing(spark, mid_dir):
+    from riverbed.plans import transactions as tx
+    from riverbed.streaming.archive import ingest_stream
+    txns = tx.messages(spark, mid_dir)
+    cut = txns.select(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).scalar()
+    inbox, root, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "landing"), scratch_path(spark, "ckpt")
+    txns.where(F.unix_micros("timestamp") < cut).write.parquet(f"{inbox}/d0")
+    ingest_stream(read_envelope_stream(spark, inbox), root, ckpt)
+    txns.where(F.unix_micros("timestamp") >= cut).write.parquet(f"{inbox}/d1")
+    ingest_stream(read_envelope_stream(spark, inbox), root, ckpt)
+    landed = spark.read.parquet(root)
+    good = landed.where("kind = 'good'").select("partition", "offset", "id", "amount")
+    want_good, want_bad = tx.ingest_transactions(txns)
+    assert good.exceptAll(want_good.select("partition", "offset", "id", "amount")).count() == 0
+    assert good.count() == want_good.count()
+    assert landed.where("kind = 'quarantine'").count() == want_bad.count()
