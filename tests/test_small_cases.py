@@ -37,11 +37,11 @@ def test_lookup_default_marks_missing_rows(spark):
 
 
 def test_top_two_per_group(spark):
-    rows = [(1, "spark"), (1, "hadoop"), (1, "hive"), (2, "java"), (2, "scala"), (3, "python"), (4, "go")]
+    rows = [(1, "spark"), (1, "hadoop"), (1, "beam"), (2, "java"), (2, "scala"), (3, "python"), (4, "go")]
     df = spark.createDataFrame(rows, "grp int, topic string")
     top = group_top_n(df, ["grp"], [F.col("topic").desc()], 2)
     got = sorted((r.grp, r.topic) for r in top.collect())
-    assert len(got) == 6 and (1, "spark") in got and (1, "hadoop") in got and (1, "hive") not in got
+    assert len(got) == 6 and (1, "spark") in got and (1, "hadoop") in got and (1, "beam") not in got
 
 
 def test_one_message_lies_in_ten_sliding_windows(spark):
