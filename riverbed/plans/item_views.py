@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.times import day_end_instant
 from riverbed.operators.event_time import ARRIVAL_ORDER, drop_late
 from riverbed.operators.messages import ITEM_VIEW_UTC_OFFSET, valid_item_views
-from riverbed.operators.sequence import micros, running_aggregate
+from riverbed.operators.sequence import micros, running_aggregate, running_aggregates
 from riverbed.operators.topn import group_top_n
 from riverbed.plans import sql_fragments as q
 from riverbed.sources.tables import read_table
@@ -160,16 +160,21 @@ def daily_top_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_count_ttl(msgs: DataFrame, ttl_hours: int = 6) -> DataFrame:
     """Running count per day and item whose state expires after ``ttl_hours`` without a write;
-    broker time stands in for processing time, so the next view after the gap starts again at 1."""
+    broker time stands in for processing time, so the next view after the gap starts again at 1.
+
+    One ordered pass gives each view its position in its (day, item) and the previous view's broker
+    time; a second gives the position of the latest restart; the count is the distance between.
+    """
     kept = kept_views(msgs).withColumn("_ts_us", micros("timestamp"))
     keys = ["day", "item"]
-    prev = running_aggregate(kept, ARRIVAL_ORDER, "_ts_us", "max", "_prev_us", keys=keys, inclusive=False)
+    first = running_aggregates(kept, ARRIVAL_ORDER, [(F.lit(1), "count", "_pos", True),
+                                                     ("_ts_us", "max", "_prev_us", False)], keys=keys)
     gap_us = int(ttl_hours) * 3600 * 1_000_000
-    flagged = prev.withColumn("_reset", (F.col("_prev_us").isNotNull() &
-                                         ((F.col("_ts_us") - F.col("_prev_us")) >= gap_us)).cast("int"))
-    segmented = running_aggregate(flagged, ARRIVAL_ORDER, "_reset", "sum", "_seg", keys=keys)
-    counted = running_aggregate(segmented, ARRIVAL_ORDER, F.lit(1), "count", "count", keys=keys + ["_seg"])
-    return counted.select("partition", "offset", "day", "item", "count")
+    restart = F.col("_prev_us").isNull() | ((F.col("_ts_us") - F.col("_prev_us")) >= gap_us)
+    marked = first.withColumn("_start", F.when(restart, F.col("_pos")).otherwise(F.lit(1)))
+    second = running_aggregate(marked, ARRIVAL_ORDER, "_start", "max", "_last_start", keys=keys)
+    count = F.col("_pos") - F.col("_last_start") + 1
+    return second.select("partition", "offset", "day", "item", count.alias("count"))
 
 
 def item_count_ttl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
