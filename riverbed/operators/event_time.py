@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.operators.sequence import from_micros, micros, running_aggregate
+from riverbed.operators.sequence import from_micros, micros, running_aggregate, running_aggregates
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -36,18 +36,21 @@ def silences(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Per key, every moment after which no message follows within ``gap_seconds``.
 
     Messages at equal times count together. Returns ``key, last_seen, fires_at, count`` where
-    ``count`` is the key's lifetime number of messages up to ``last_seen``.
+    ``count`` is the key's lifetime number of messages up to ``last_seen``. One ordered pass gives
+    each distinct time the previous time and the count before it, so a gap is reported from the
+    message that ends it; each key's final silence comes from a plain per-key aggregate.
     """
-    per_time = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n"))
-    counted = running_aggregate(per_time, [ts], "_n", "sum", "_count", keys=[key])
-    nxt = running_aggregate(counted.withColumn("_us", micros(ts)), [F.col(ts).desc()], "_us", "min", "_next_us",
-                            keys=[key], inclusive=False)
+    per_time = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n")).withColumn("_us", micros(ts))
+    scanned = running_aggregates(per_time, [ts], [("_us", "max", "_prev_us", False),
+                                                  ("_n", "sum", "_before", False)], keys=[key])
     gap_us = int(gap_seconds) * 1_000_000
-    quiet = F.col("_next_us").isNull() | ((F.col("_next_us") - F.col("_us")) > gap_us)
-    return nxt.where(quiet).select(
-        key, F.col(ts).alias("last_seen"),
-        (F.col(ts) + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")).alias("fires_at"),
-        F.col("_count").alias("count"))
+    inner = scanned.where(F.col("_prev_us").isNotNull() & ((F.col("_us") - F.col("_prev_us")) > gap_us)) \
+        .select(key, from_micros(F.col("_prev_us")).alias("last_seen"), F.col("_before").alias("count"))
+    final = per_time.groupBy(key).agg(F.max(ts).alias("last_seen"), F.sum("_n").alias("count"))
+    both = inner.unionByName(final)
+    return both.select(key, "last_seen",
+                       (F.col("last_seen") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")).alias("fires_at"),
+                       F.col("count").cast("bigint").alias("count"))
 
 
 def tick_totals(df: DataFrame, key: str, ts: str, watch: DataFrame, first_offset_ms: int, period_ms: int) -> DataFrame:
