@@ -61,3 +61,14 @@ def test_hash_name_relay_as_parsed_json(spark, mid_dir, con, odd_dir, odd_con, w
         want[(p, o)] = obj
     got = {(r.partition, r.offset): json.loads(r.value_out) for r in lk.txn_hash_name_relay_job(spark, folder).collect()}
     assert got == want
+
+
+def test_published_enrichment_messages_omit_nulls(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from riverbed.sinks.topics import publish
+    rows = spark.createDataFrame([("1", None, 7.0), ("2", "ann", 1.5)], "id string, name string, amount double")
+    folder = str(tmp_path / "topic")
+    publish(rows, F.to_json(F.struct("id", "name", "amount")), key=F.col("id"), folder=folder)
+    got = {r.key: json.loads(r.value) for r in spark.read.parquet(folder).collect()}
+    assert got == {"1": {"id": "1", "amount": 7.0}, "2": {"id": "2", "name": "ann", "amount": 1.5}}
