@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from riverbed.operators.event_time import silences, tick_totals
 from riverbed.operators.messages import decode_heartbeats
 from riverbed.plans import sql_fragments as q
+from riverbed.session import scratch_path
+from riverbed.sinks.topics import publish
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import distinct_messages
 
@@ -115,4 +117,9 @@ def heartbeat_relay(msgs: DataFrame, watch: DataFrame | None = None) -> DataFram
 
 
 def heartbeat_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heartbeat_relay(beat_messages(spark, tables_dir))
+    reports = heartbeat_relay(beat_messages(spark, tables_dir))
+    topic = scratch_path(spark, "heartbeat_reports")
+    # each report is published as '<name> <tick> <count>', keyed by name
+    text = F.concat_ws(" ", "name", F.date_format("tick", "yyyy-MM-dd HH:mm:ss.SSS"), F.col("count").cast("string"))
+    publish(reports, text, key=F.col("name"), keep=["name", "tick", "count"], folder=topic)
+    return spark.read.parquet(topic).select("name", "tick", "count")
