@@ -30,7 +30,8 @@ SELECT partition, "offset", name, beat FROM {q.heartbeats(distinct=False)} WHERE
 
 # Valid beats per name with first and last broker time.
 HEARTBEAT_TOTALS_SQL = f"""
-SELECT name, count(*)::BIGINT AS beats, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+SELECT name, count(*)::BIGINT AS beats, min("timestamp") AT TIME ZONE 'UTC' AS first_seen,
+       max("timestamp") AT TIME ZONE 'UTC' AS last_seen
 FROM {_VALID} GROUP BY name
 """
 

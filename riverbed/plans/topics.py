@@ -13,13 +13,14 @@ TOPIC_TABLES = ["txn_messages", "person_events", "item_views", "heartbeats"]
 
 # Every envelope row of the four topics.
 TOPIC_UNION_SQL = " UNION ALL ".join(
-    f'SELECT key, value, topic, partition, "offset", "timestamp" FROM {t}' for t in TOPIC_TABLES)
+    f'SELECT key, value, topic, partition, "offset", "timestamp" AT TIME ZONE \'UTC\' AS "timestamp" FROM {t}'
+    for t in TOPIC_TABLES)
 
 # Messages of topics matching 'person_events|heartbeats' from 2026-03-02 00:00 UTC, as text.
 TOPIC_REPLAY_FROM_TIME_SQL = f"""
 SELECT DISTINCT topic, partition, "offset", "timestamp", decode(key) AS key_text, decode(value) AS value_text
 FROM ({TOPIC_UNION_SQL})
-WHERE regexp_full_match(topic, 'person_events|heartbeats') AND "timestamp" >= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+WHERE regexp_full_match(topic, 'person_events|heartbeats') AND "timestamp" >= TIMESTAMP '2026-03-02 00:00:00'
 """
 
 
