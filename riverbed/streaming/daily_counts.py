@@ -1,7 +1,7 @@
 """Daily item-view counts as a native streaming aggregation.
 
-Views are grouped by UTC+8 calendar day (a one-day window shifted by -8 hours) and item, with a
-watermark on event time; update output emits the new count of every (day, item) that changed in a
+Views are deduplicated and grouped by UTC+8 calendar day (a one-day window shifted by -8 hours)
+and item, with a watermark on event time; update output emits the new count of every (day, item) that changed in a
 micro-batch, and state for a day is dropped once the watermark passes its end.
 """
 
@@ -13,20 +13,67 @@ from pyspark.sql import functions as F
 from riverbed.operators.messages import ITEM_VIEW_UTC_OFFSET, decode_item_views
 
 
+def unique_views(messages: DataFrame, delay: str) -> DataFrame:
+    """Valid views under an event-time watermark, each (topic, partition, offset) once. Copies share
+    their event time, so deduplicating on (message id, event time) under the one watermark is exact
+    and lets Spark evict old keys (a stream may define only one watermark before its aggregations)."""
+    views = decode_item_views(messages).where("valid").withWatermark("event_time", delay)
+    return views.dropDuplicates(["topic", "partition", "offset", "event_time"])
+
+
+def _day(window_start):
+    return F.to_date(window_start + F.expr(f"INTERVAL {ITEM_VIEW_UTC_OFFSET} HOURS"))
+
+
 def daily_item_counts_stream(messages: DataFrame, delay: str = "15 seconds") -> DataFrame:
-    views = decode_item_views(messages).where("valid")
     day_window = F.window("event_time", "1 day", "1 day", f"-{ITEM_VIEW_UTC_OFFSET} hours")
-    counts = views.withWatermark("event_time", delay).groupBy(day_window.alias("w"), "item") \
+    counts = unique_views(messages, delay).groupBy(day_window.alias("w"), "item") \
         .agg(F.count(F.lit(1)).alias("count"))
-    day = F.to_date(F.col("w.start") + F.expr(f"INTERVAL {ITEM_VIEW_UTC_OFFSET} HOURS"))
-    return counts.select(day.alias("day"), "item", "count")
+    return counts.select(_day(F.col("w.start")).alias("day"), "item", "count")
 
 
 def daily_totals_stream(messages: DataFrame, delay: str = "15 seconds") -> DataFrame:
     """Unkeyed views per UTC+8 day so far (update output, one row per changed day)."""
-    views = decode_item_views(messages).where("valid")
     day_window = F.window("event_time", "1 day", "1 day", f"-{ITEM_VIEW_UTC_OFFSET} hours")
-    totals = views.withWatermark("event_time", delay).groupBy(day_window.alias("w")) \
-        .agg(F.count(F.lit(1)).alias("visits"))
-    day = F.to_date(F.col("w.start") + F.expr(f"INTERVAL {ITEM_VIEW_UTC_OFFSET} HOURS"))
-    return totals.select(day.alias("day"), "visits")
+    totals = unique_views(messages, delay).groupBy(day_window.alias("w")).agg(F.count(F.lit(1)).alias("visits"))
+    return totals.select(_day(F.col("w.start")).alias("day"), "visits")
+
+
+def top_items_stream(messages: DataFrame, n: int, store_dir: str, checkpoint: str, delay: str = "15 seconds",
+                     timeout_seconds: float = 600):
+    """Keep the daily top-``n`` items of a stream of views.
+
+    Each micro-batch carries the new totals of the (day, item) keys it changed. They are merged into
+    the stored totals of the previous batch (``store_dir/totals/v=<batch>``), and the top ``n`` per
+    day is ranked from the merged totals (``store_dir/rankings/v=<batch>``). A replayed batch reads
+    the same previous version and rewrites its own, so replays do not double-count.
+    """
+    from riverbed.operators.topn import group_top_n
+    from riverbed.streaming.runner import run_available
+
+    counts = daily_item_counts_stream(messages, delay)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select("day", "item", F.col("count").alias("views"))
+        try:
+            previous = spark.read.parquet(f"{store_dir}/totals/v={batch_id - 1}")
+            merged = previous.join(changed, ["day", "item"], "left_anti").unionByName(changed)
+        except Exception:
+            merged = changed
+        merged.write.mode("overwrite").parquet(f"{store_dir}/totals/v={batch_id}")
+        totals = spark.read.parquet(f"{store_dir}/totals/v={batch_id}")
+        top = group_top_n(totals, ["day"], [F.col("views").desc(), F.col("item")], n)
+        top.select("day", F.col("rank").cast("int"), "item", "views") \
+            .write.mode("overwrite").parquet(f"{store_dir}/rankings/v={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_batch) \
+        .option("checkpointLocation", checkpoint)
+    return run_available(writer, timeout_seconds)
+
+
+def latest_ranking(spark, store_dir: str) -> DataFrame:
+    """The ranking written by the most recent micro-batch."""
+    versions = spark.read.parquet(f"{store_dir}/rankings")
+    last = versions.agg(F.max("v")).scalar()
+    return versions.where(F.col("v") == last).drop("v")

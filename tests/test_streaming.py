@@ -199,3 +199,24 @@ def test_ingest_stream_restart_equals_batch_landing(spark, mid_dir):
     assert good.exceptAll(want_good.select("partition", "offset", "id", "amount")).count() == 0
     assert good.count() == want_good.count()
     assert landed.where("kind = 'quarantine'").count() == want_bad.count()
+
+
+def test_streaming_top_items_equal_batch_ranking(spark, mid_dir):
+    from riverbed.plans.item_views import daily_item_totals, view_messages
+    from riverbed.operators.topn import group_top_n
+    from riverbed.streaming.daily_counts import latest_ranking, top_items_stream
+    views = view_messages(spark, mid_dir)
+    # replay the topic in three deliveries cut by broker time, in order, with nothing late
+    lo = views.select(F.percentile_approx(F.unix_micros("timestamp"), 0.33)).scalar()
+    hi = views.select(F.percentile_approx(F.unix_micros("timestamp"), 0.66)).scalar()
+    inbox, store, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "store"), scratch_path(spark, "ckpt")
+    us = F.unix_micros("timestamp")
+    for i, cond in enumerate([us < lo, (us >= lo) & (us < hi), us >= hi]):
+        views.where(cond).write.parquet(f"{inbox}/d{i}")
+    top_items_stream(read_envelope_stream(spark, inbox, max_files_per_trigger=1), 3, store, ckpt,
+                     delay="100 days")
+    got = sorted(tuple(r) for r in latest_ranking(spark, store).collect())
+    totals = daily_item_totals(views)
+    want = group_top_n(totals, ["day"], [F.col("views").desc(), F.col("item")], 3) \
+        .select("day", F.col("rank").cast("int"), "item", "views")
+    assert got == sorted(tuple(r) for r in want.collect())
