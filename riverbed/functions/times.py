@@ -38,7 +38,11 @@ def epoch_millis_to_second(millis) -> Column:
 
 
 def message_time(text) -> Column:
-    """A payload time given as 'yyyy-MM-dd HH:mm:ss' (UTC) or as integer epoch milliseconds."""
+    """A payload time in text form: 'yyyy-MM-dd HH:mm:ss' (UTC) or integer epoch milliseconds.
+
+    For JSON payloads where only a number may mean epoch milliseconds, decode the field as a variant
+    and test its type first, as ``operators.messages.decode_transactions`` does.
+    """
     t = _col(text)
     return F.coalesce(parse_time(t, DASHED_SECONDS, DASHED_SECONDS_TEXT),
                       F.when(t.rlike(INTEGER_TEXT), epoch_millis_to_time(t.try_cast("bigint"))))
