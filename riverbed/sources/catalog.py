@@ -23,9 +23,11 @@ def scan_catalog_table(spark: SparkSession, name: str, where: str | None = None)
 
 
 def insert_select(df: DataFrame, table: str) -> None:
-    """Append rows to a table, matching columns by name."""
-    target = df.sparkSession.table(table).columns
-    df.select(*target).write.insertInto(table)
+    """Append rows to a table, matching columns by name; table columns the rows lack get NULL."""
+    from pyspark.sql import functions as F
+    target = df.sparkSession.table(table).schema
+    df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in target.fields]).write.insertInto(table)
 
 
 def insert_values(spark: SparkSession, table: str, columns: list[str], rows: list[tuple]) -> None:
