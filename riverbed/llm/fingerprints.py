@@ -17,9 +17,9 @@ TERM_BREAK = r"[\s\p{Punct}]+"
 #: Terms are first counted in this many slots; only terms of full enough slots are counted singly.
 COUNT_SLOTS = 1 << 20
 
-#: Each level deals a rarer choice of lexicon terms into this many subsets.
-SUBSETS = 16
-LEVEL_BITS = (4, 7, 10, 13)
+#: Lexicon terms are dealt into this many subsets by their low 4 bits. Each of the levels after the
+#: first takes one in eight of the terms before it.
+SUBSETS, LEVELS = 16, 4
 
 #: Spark's hash of an array without elements: its seed.
 NO_TERMS = 42
@@ -53,24 +53,32 @@ def band_lexicon(texts: DataFrame, least_share: float = LEAST_SHARE, most_share:
 def subset_hashes(terms: Column) -> Column:
     """Hash the sorted terms that fall into each randomised lexicon subset.
 
-    ``terms`` are hashes of distinct terms. A subset holds the terms whose low bits equal its
-    number. Each level looks at more bits, so its subsets hold fewer terms: long texts, whose large
-    subsets change with any edit, still share the small ones.
+    ``terms`` are hashes of terms. Each level deals fewer terms into as many subsets: long texts,
+    whose large subsets change with any edit, still share the small ones.
     """
-    ordered = F.sort_array(terms)
+    def subset(held: Column):
+        return lambda number: F.hash(F.filter(held, lambda t: t.bitwiseAND(F.lit(SUBSETS - 1)) == number))
 
-    def level(bits: int) -> Column:
-        low = F.lit((1 << bits) - 1)
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
-                           lambda number: F.hash(F.filter(ordered, lambda t: t.bitwiseAND(low) == number)))
+    def levels(held: Column, level: int) -> Column:
+        own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), subset(held))
+        if level == LEVELS:
+            return own
+        bits = F.lit(7 << (1 + 3 * level))
+        fewer = F.filter(held, lambda t: t.bitwiseAND(bits) == 0)
+        return F.concat(own, _once(fewer, lambda kept: levels(kept, level + 1)))
 
-    return F.concat(*map(level, LEVEL_BITS))
+    return _once(F.sort_array(F.array_distinct(terms)), lambda ordered: levels(ordered, 1))
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once per row, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal subset hashes, 0 to 1, at the sparsest level where four subsets or more have terms."""
     result = F.lit(0.0)
-    for level in range(len(LEVEL_BITS)):
+    for level in range(LEVELS):
         pairs = F.arrays_zip(F.slice(one, level * SUBSETS + 1, SUBSETS).alias("a"),
                              F.slice(other, level * SUBSETS + 1, SUBSETS).alias("b"))
         filled = F.size(F.filter(pairs, lambda p: (p["a"] != NO_TERMS) | (p["b"] != NO_TERMS)))
@@ -80,11 +88,11 @@ def likeness(one: Column, other: Column) -> Column:
     return result
 
 
-def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: DataFrame) -> DataFrame:
-    """``key`` and one subset-hash array for each text column in ``names``, per row of ``texts``.
+def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: DataFrame, *keep: Column) -> DataFrame:
+    """``key``, the columns to ``keep``, and a subset-hash array for each text column in ``names``.
 
-    Keys must be unique. Equal texts get equal fingerprints. A text without lexicon terms (also an
-    empty one) is taken as a single term, so only equal texts match it.
+    Equal texts get equal fingerprints; rows that share a key must hold equal texts. A text without
+    lexicon terms (also an empty one) is taken as a single term, so only equal texts match it.
     """
     terms = (texts.select(key, F.posexplode(F.array(*names)).alias("which", "text"))
              .select(key, "which", F.explode(_terms(F.col("text"))).alias("word"))
@@ -93,8 +101,9 @@ def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: Dat
              .join(F.broadcast(lexicon), "term"))
     bags = terms.groupBy(key).agg(*[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}")
                                     for i in range(len(names))])
-    whole = texts.select(key, *[F.xxhash64(F.lower(n)).alias(f"_whole{i}") for i, n in enumerate(names)])
-    return whole.join(bags, key, "left").select(key, *[
+    whole = texts.select(key, *keep, *[F.xxhash64(F.lower(n)).alias(f"_whole{i}") for i, n in enumerate(names)])
+    kept = [c for c in whole.columns if not c.startswith("_whole")]
+    return whole.join(bags, key, "left").select(*kept, *[
         subset_hashes(F.when(F.size(f"_bag{i}") > 0, F.col(f"_bag{i}")).otherwise(F.array(f"_whole{i}"))).alias(n)
         for i, n in enumerate(names)])
 
@@ -109,32 +118,29 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
     take one place in that order, and each of them is returned.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = (documents.select(F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("key"), text.alias("text"))
-             .groupBy("key").agg(F.min("text").alias("text"), F.count("*").cast("int").alias("rows")))
-    lengths = keyed.select("key", F.char_length("text").alias("n_chars"))
+    # the same two columns wherever whole texts are joined, so that they are shuffled once
+    keyed = documents.select(F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("key"), text.alias("text"))
+    lengths = keyed.groupBy("key").agg(F.first(F.char_length("text")).alias("n_chars"))
     ranked = running_total(lengths, [], ["key"], 1, "rank").checkpoint()
-    count = ranked.count()
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    after = ranked.select(F.pmod(F.col("rank") - 1, F.lit(max(count, 1))).alias("rank"), F.col("key").alias("next_key"))
-    follows = ranked.join(after, "rank").select("key", "next_key", quarter.alias("quarter"))
-    heads = (keyed.join(follows.select(F.col("key").alias("before"), F.col("next_key").alias("key"), "quarter"), "key")
-             .select(F.col("before").alias("key"), F.col("key").alias("next_key"),
-                     F.expr("left(text, quarter)").alias("head")))
+    places = max(ranked.count(), 1)
+    before = ranked.select(F.pmod(F.col("rank") + 1, F.lit(places)).alias("rank"), F.col("key").alias("before"),
+                           F.floor(F.col("n_chars") / 4).cast("int").alias("quarter"))
+    heads = (keyed.join(ranked.join(before, "rank").select("key", "before", "quarter"), "key")
+             .select(F.col("before").alias("key"), F.struct(F.col("key").alias("next_key"), F.expr("left(text, quarter)").alias("head")).alias("next"))
+             .groupBy("key").agg(F.first("next").alias("next")))
     n_chars = F.char_length("text")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 4).cast("int")), F.col("head"))
-    both = keyed.join(heads, "key").select("key", "next_key", "rows", "text", edited.alias("edited"))
-    prints = fingerprint_texts(both, "key", ["text", "edited"], band_lexicon(documents.select(text.alias("text"))))
-    facts = both.select("key", "next_key", "rows", n_chars.cast("long").alias("n_chars"),
-                        F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"))
-    known = facts.join(prints, "key").checkpoint()
-    other = known.select(F.col("key").alias("next_key"), F.col("text").alias("next_text"))
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 4).cast("int")), F.col("next.head"))
+    both = keyed.join(heads, "key").select("key", "next.next_key", "text", edited.alias("edited"))
+    known = fingerprint_texts(
+        both, "key", ["text", "edited"], band_lexicon(documents.select(text.alias("text"))), F.col("next_key"),
+        n_chars.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256")).checkpoint()
+    other = known.groupBy(F.col("key").alias("next_key")).agg(F.first("text").alias("next_text"))
     written = {n: F.array_join(F.col(n).cast("array<string>"), ".") for n in ("text", "edited")}
     return known.join(other, "next_key").select(
-        F.col("key.doc_id").alias("doc_id"), "rows", "n_chars", "edited_sha256",
+        F.col("key.doc_id").alias("doc_id"), "n_chars", "edited_sha256",
         written["text"].alias("fingerprint"), written["edited"].alias("edited_fingerprint"),
         likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next_text")).alias("near_next"),
-    ).withColumn("rows", F.explode(F.sequence(F.lit(1), F.col("rows")))).drop("rows")
+        likeness(F.col("text"), F.col("next_text")).alias("near_next"))
 
 
 def document_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
