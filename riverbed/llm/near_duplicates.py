@@ -49,10 +49,10 @@ _FACTORS = _mixed(np.arange(100, 100 + SKETCH)) | np.uint64(1)
 
 
 class _WordHashes(dict):
-    """Hash of each word; emptied when it holds a million."""
+    """Hash of each word; emptied when it holds 300,000."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 300_000:
             self.clear()
         value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -111,6 +111,7 @@ def _profile(similarity: float):
                 out.append((len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(),
                             (tokens & np.uint64(0xFFFF)).astype(np.uint16).tobytes(), nodes))
             yield pd.DataFrame({"id": frame["id"], **dict(zip(("n", "content", "sketch", "nodes"), zip(*out)))})
+        _HASHES.clear()  # the worker lives on for other work
 
     return run
 

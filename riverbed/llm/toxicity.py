@@ -72,6 +72,9 @@ def fit(texts: list[set[str]], toxic: np.ndarray, vocabulary: list[str], steps:
     if not len(toxic) or toxic.min() == toxic.max():
         share = (float(toxic.sum()) + 0.1) / (len(toxic) + 1)
         return Classifier(math.log(share / (1 - share)), {})
+    named = [i for i, words in enumerate(texts) if any(t in words for line in IDENTITY_TERMS for t in line)]
+    others = [swapped(texts[i], i) for i in named]
+    vocabulary = sorted(set(vocabulary).intersection(set().union(*texts, *others)))
     place = {w: i for i, w in enumerate(vocabulary)}
 
     def marks(sets: list[set[str]]) -> np.ndarray:
@@ -81,12 +84,11 @@ def fit(texts: list[set[str]], toxic: np.ndarray, vocabulary: list[str], steps:
         return matrix
 
     data = marks(texts)
-    named = [i for i, words in enumerate(texts) if any(t in words for line in IDENTITY_TERMS for t in line)]
-    change = data[named] - marks([swapped(texts[i], i) for i in named])
+    change = data[named] - marks(others)
     share = toxic.mean()
-    importance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
-    weights, base = np.zeros(len(vocabulary)), 0.0
-    speed, spread = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
+    importance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(toxic)
+    weights, base = np.zeros(len(vocabulary), np.float32), np.float32(0)
+    speed, spread = np.zeros((2, len(vocabulary) + 1), np.float32)
     for step in range(1, steps + 1):
         error = importance * (1 / (1 + np.exp(-(data @ weights + base))) - toxic)
         slope = data.T @ error + SIZE_PENALTY * weights
@@ -140,7 +142,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     vocabulary = sorted({*identity, *(r.word for r in kept.collect())})
     known = F.array(*map(F.lit, vocabulary))
     sampled = texts.select("toxic", F.array_intersect("words", known).alias("words")).collect()
-    return fit([set(r.words) for r in sampled], np.array([r.toxic for r in sampled], float), vocabulary)
+    return fit([set(r.words) for r in sampled], np.array([r.toxic for r in sampled], np.float32), vocabulary)
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
