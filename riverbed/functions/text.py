@@ -33,7 +33,7 @@ def split_dropping_trailing(text, sep: str = ",") -> Column:
     """
     t = _col(text)
     quoted = sep.replace("\\", "\\\\").replace("|", "\\|").replace(".", "\\.")
-    stripped = F.regexp_replace(t, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(t, rf"(?:{quoted})+\z", "")
     return (F.when(t.isNull(), F.lit(None))
             .when(~t.contains(sep), F.array(t))
             .when(stripped == "", F.array().cast("array<string>"))

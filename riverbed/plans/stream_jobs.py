@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.plans.text_jobs import BATCH_WORD_COUNT_SQL
 from riverbed.session import scratch_path
+from riverbed.sources.tables import table_path
 from riverbed.streaming.word_counts import stream_file_word_count
 
 TEXT_LINES_SCHEMA = "path string, line_no bigint, line string"
@@ -16,9 +17,9 @@ STREAM_FILE_WORD_COUNT_SQL = BATCH_WORD_COUNT_SQL
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table's Parquet files under ``tables_dir`` as a stream (one file per batch)."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(tables_dir))
+    """Read one table, a Parquet file or a folder of them, as a stream (one file per batch)."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(table_path(tables_dir, name)))
 
 
 def stream_file_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

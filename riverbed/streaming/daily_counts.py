@@ -14,11 +14,11 @@ from riverbed.operators.messages import ITEM_VIEW_UTC_OFFSET, decode_item_views
 
 
 def unique_views(messages: DataFrame, delay: str) -> DataFrame:
-    """Valid views under an event-time watermark, each (topic, partition, offset) once. Copies share
-    their event time, so deduplicating on (message id, event time) under the one watermark is exact
-    and lets Spark evict old keys (a stream may define only one watermark before its aggregations)."""
+    """Valid views with their day window ``w``, each (topic, partition, offset) once. Copies share
+    their day, so a view counts as long as its day is open, and Spark drops a day's keys when it ends."""
     views = decode_item_views(messages).where("valid").withWatermark("event_time", delay)
-    return views.dropDuplicates(["topic", "partition", "offset", "event_time"])
+    return (views.withColumn("w", F.window("event_time", "1 day", "1 day", f"-{ITEM_VIEW_UTC_OFFSET} hours"))
+            .dropDuplicates(["topic", "partition", "offset", "w"]))
 
 
 def _day(window_start):
@@ -26,21 +26,19 @@ def _day(window_start):
 
 
 def daily_item_counts_stream(messages: DataFrame, delay: str = "15 seconds") -> DataFrame:
-    day_window = F.window("event_time", "1 day", "1 day", f"-{ITEM_VIEW_UTC_OFFSET} hours")
-    counts = unique_views(messages, delay).groupBy(day_window.alias("w"), "item") \
+    counts = unique_views(messages, delay).groupBy("w", "item") \
         .agg(F.count(F.lit(1)).alias("count"))
     return counts.select(_day(F.col("w.start")).alias("day"), "item", "count")
 
 
 def daily_totals_stream(messages: DataFrame, delay: str = "15 seconds") -> DataFrame:
     """Unkeyed views per UTC+8 day so far (update output, one row per changed day)."""
-    day_window = F.window("event_time", "1 day", "1 day", f"-{ITEM_VIEW_UTC_OFFSET} hours")
-    totals = unique_views(messages, delay).groupBy(day_window.alias("w")).agg(F.count(F.lit(1)).alias("visits"))
+    totals = unique_views(messages, delay).groupBy("w").agg(F.count(F.lit(1)).alias("visits"))
     return totals.select(_day(F.col("w.start")).alias("day"), "visits")
 
 
 def top_items_stream(messages: DataFrame, n: int, store_dir: str, checkpoint: str, delay: str = "15 seconds",
-                     timeout_seconds: float = 600):
+                     timeout_seconds: float | None = None):
     """Keep the daily top-``n`` items of a stream of views.
 
     Each micro-batch carries the new totals of the (day, item) keys it changed. They are merged into
@@ -56,11 +54,10 @@ def top_items_stream(messages: DataFrame, n: int, store_dir: str, checkpoint: st
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select("day", "item", F.col("count").alias("views"))
-        try:
+        merged = changed
+        if batch_id > 0:
             previous = spark.read.parquet(f"{store_dir}/totals/v={batch_id - 1}")
             merged = previous.join(changed, ["day", "item"], "left_anti").unionByName(changed)
-        except Exception:
-            merged = changed
         merged.write.mode("overwrite").parquet(f"{store_dir}/totals/v={batch_id}")
         totals = spark.read.parquet(f"{store_dir}/totals/v={batch_id}")
         top = group_top_n(totals, ["day"], [F.col("views").desc(), F.col("item")], n)

@@ -10,7 +10,7 @@ from riverbed.streaming.runner import run_available
 
 
 def students_to_table(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                      timeout_seconds: float = 600):
+                      timeout_seconds: float | None = None):
     """Each micro-batch's valid rows go to ``table_dir`` and its invalid lines to ``quarantine_dir``,
     both under ``batch_id=<id>`` folders that a replayed batch overwrites (no duplicates)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from riverbed.sinks.tables import with_batch_id
 from riverbed.streaming.runner import run_available
 
 
-def write_count_updates_as_text(counts: DataFrame, out_dir: str, checkpoint: str, timeout_seconds: float = 600):
+def write_count_updates_as_text(counts: DataFrame, out_dir: str, checkpoint: str, timeout_seconds: float | None = None):
     """Write each batch's count updates as ``word n`` text lines under ``out_dir/batch_id=<id>``.
 
     A replayed batch overwrites its own folder, so the text sink stays exactly-once.
@@ -44,7 +44,7 @@ def stream_file_word_count(spark: SparkSession, lines_stream: DataFrame, out_dir
     return final_counts_from_text(spark, out_dir)
 
 
-def append_count_history(counts: DataFrame, history_dir: str, checkpoint: str, timeout_seconds: float = 600):
+def append_count_history(counts: DataFrame, history_dir: str, checkpoint: str, timeout_seconds: float | None = None):
     """Append every count update as ``(word, counts, appendtime, batch_id)``; ``appendtime`` is the
     write time as 'yyyy-MM-dd HH:mm:ss' (24-hour clock). A replayed batch rewrites its own part, so
     history rows are never lost and counts never rise above the true totals."""

@@ -19,13 +19,14 @@ def _env(spark, values, times, topic="t"):
 
 
 def test_joins_fill_missing_rows_only(spark):
-    # made-up people and cities
-    people = spark.createDataFrame([(1, "张三"), (2, "李四"), (3, "王五"), (4, "赵六")], "id int, name string")
-    cities = spark.createDataFrame([(1, "北京"), (2, "上海"), (3, None), (5, "杭州")], "id int, city string")
-    counts = {how: join_with_fill(people, cities, "id", how).count() for how in ["inner", "left", "right", "full"]}
-    assert counts == {"inner": 3, "left": 4, "right": 4, "full": 5}
-    full = {r.id: (r.name, r.city) for r in join_with_fill(people, cities, "id", "full").collect()}
-    assert full[4] == ("赵六", "-") and full[5] == ("-", "杭州") and full[3] == ("王五", None)
+    # a repeated key on both sides, a matched null, a null key on each side, and keys of one side only
+    left = spark.createDataFrame([("k", "l1"), ("k", "l2"), ("null", "l3"), ("left", "l4"), (None, "l5")], "id string, a string")
+    right = spark.createDataFrame([("k", "r1"), ("k", "r2"), ("null", None), ("right", "r3"), (None, "r4")], "id string, b string")
+    rows = {how: join_with_fill(left, right, "id", how).collect() for how in ["inner", "left", "right", "full"]}
+    assert {how: len(r) for how, r in rows.items()} == {"inner": 5, "left": 7, "right": 7, "full": 9}
+    full = {(r.a, r.b) for r in rows["full"]}
+    assert full == {("l1", "r1"), ("l1", "r2"), ("l2", "r1"), ("l2", "r2"), ("l3", None), ("l4", "-"), ("l5", "-"),
+                    ("-", "r3"), ("-", "r4")}
 
 
 def test_lookup_default_marks_missing_rows(spark):
@@ -37,11 +38,12 @@ def test_lookup_default_marks_missing_rows(spark):
 
 
 def test_top_two_per_group(spark):
-    rows = [(1, "spark"), (1, "hadoop"), (1, "beam"), (2, "java"), (2, "scala"), (3, "python"), (4, "go")]
-    df = spark.createDataFrame(rows, "grp int, topic string")
-    top = group_top_n(df, ["grp"], [F.col("topic").desc()], 2)
-    got = sorted((r.grp, r.topic) for r in top.collect())
-    assert len(got) == 6 and (1, "spark") in got and (1, "hadoop") in got and (1, "beam") not in got
+    # a tie at the cut settled by the second column, a group with fewer rows, and a null group
+    rows = [("full", 9, "a"), ("full", 5, "c"), ("full", 5, "b"), ("small", 1, "a"), (None, 3, "a"), (None, 2, "a"), (None, 1, "a")]
+    df = spark.createDataFrame(rows, "grp string, score int, name string")
+    top = group_top_n(df, ["grp"], [F.col("score").desc(), F.col("name")], 2)
+    assert {(r.grp, r.score, r.name) for r in top.collect()} == {
+        ("full", 9, "a"), ("full", 5, "b"), ("small", 1, "a"), (None, 3, "a"), (None, 2, "a")}
 
 
 def test_one_message_lies_in_ten_sliding_windows(spark):
