@@ -103,6 +103,8 @@ def _profile(similarity: float):
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            if frame.empty:
+                continue
             out = []
             for text in frame["text"]:
                 items = shingles(text)
