@@ -17,9 +17,12 @@ STREAM_FILE_WORD_COUNT_SQL = BATCH_WORD_COUNT_SQL
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table, a Parquet file or a folder of them, as a stream (one file per batch)."""
+    """Read one table, a Parquet file or a folder of them, as a stream (one file per batch).
+
+    Spark streams a single file only if it is named by a pattern, here one that fits just its name.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(table_path(tables_dir, name)))
+            .parquet(table_path(tables_dir, f"[{name[0]}]{name[1:]}")))
 
 
 def stream_file_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
