@@ -161,17 +161,18 @@ def _links(percent: int):
         sizes = np.array([len(s) for s in sets])
         items, counts = np.unique(np.concatenate(sets), return_counts=True)
         shared = items[counts > 1]
-        common = np.zeros((len(sets), len(sets)))
+        common = np.zeros((len(sets), len(sets)), np.float32)  # counts up to 16 million are exact
         places = [np.searchsorted(shared, s[np.isin(s, shared, assume_unique=True)]) for s in sets]
-        width = max(64, 8_000_000 // len(sets))
+        width = max(64, 4_000_000 // len(sets))
         for start in range(0, len(shared), width):
             marks = np.zeros((len(sets), min(width, len(shared) - start)), np.float32)
             for row, place in enumerate(places):
                 low, high = np.searchsorted(place, (start, start + width))
                 marks[row, place[low:high] - start] = 1
             common += marks @ marks.T
-        union = sizes[:, None] + sizes[None, :] - common
-        labels = _joined_labels(100 * common >= percent * union)
+        # common / union >= percent / 100, in whole numbers and a row at a time
+        labels = _joined_labels(np.stack([(100 + percent) * row.astype(np.int64) >= percent * (size + sizes)
+                                          for row, size in zip(common, sizes)]))
         linked = labels != np.arange(len(sets))
         if not linked.any():
             return None
