@@ -66,8 +66,3 @@ def day_at_offset(instant, utc_offset_hours: int) -> Column:
     """Calendar date of an instant as seen at a fixed UTC offset."""
     seconds = F.unix_seconds(_col(instant)) + utc_offset_hours * 3600
     return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
-
-
-def day_end_instant(day, utc_offset_hours: int) -> Column:
-    """The instant at which a calendar day at a fixed UTC offset ends (next midnight there)."""
-    return F.timestamp_seconds((F.unix_date(_col(day)) + 1).cast("bigint") * 86400 - utc_offset_hours * 3600)

@@ -8,7 +8,7 @@ given. Arrival order is broker time, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.sequence import from_micros, micros, running_aggregate, running_aggregates
@@ -16,20 +16,32 @@ from riverbed.operators.sequence import from_micros, micros, running_aggregate,
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def watermark_before(df: DataFrame, event_time: str, delay_seconds: int, out: str = "watermark",
-                     order: list = ARRIVAL_ORDER) -> DataFrame:
-    """Attach the watermark each row meets on arrival: greatest earlier event time minus the delay."""
-    scanned = running_aggregate(df.withColumn("_et_us", micros(event_time)), order, "_et_us", "max",
-                                "_wm_us", inclusive=False)
-    wm = from_micros(F.col("_wm_us")) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    return scanned.withColumn(out, wm).drop("_et_us", "_wm_us")
-
-
-def drop_late(df: DataFrame, event_time: str, window_end: Column, delay_seconds: int,
+def drop_late(df: DataFrame, event_time: str, window_seconds: int, delay_seconds: int, offset_seconds: int = 0,
               order: list = ARRIVAL_ORDER) -> DataFrame:
-    """Keep rows whose window is still open when they arrive (window end after the watermark)."""
-    marked = watermark_before(df.withColumn("_wend", window_end), event_time, delay_seconds, "_wm", order)
-    return marked.where(F.col("_wm").isNull() | (F.col("_wend") > F.col("_wm"))).drop("_wend", "_wm")
+    """Keep rows whose window is still open when they arrive (window end after the watermark).
+
+    Windows are ``window_seconds`` long and start at multiples of that length since the epoch, moved
+    earlier by ``offset_seconds`` (8 hours for days at UTC+8). A window closes for good with the first
+    arrival whose event time is at least its end plus the delay, so the rows reduce to one closing
+    arrival per window, and a row is late when it arrives after that of its own window. Repeated
+    copies of a row do not matter, so deduplicate afterwards. Rows without an event time are kept.
+    """
+    width, delay, offset = (int(s) * 1_000_000 for s in (window_seconds, delay_seconds, offset_seconds))
+    arrival = F.struct(*order)
+    seen = micros(event_time)
+    own_end = seen - F.pmod(seen + offset, F.lit(width)) + width
+    # the latest window end that this row's event time moves the watermark past
+    closes = seen - delay - F.pmod(seen - delay + offset, F.lit(width))
+    reached = df.where(F.col(event_time).isNotNull()).groupBy(own_end.alias("_own"), closes.alias("_closes")) \
+        .agg(F.min(arrival).alias("_at"))
+    ends = reached.select(F.explode(F.array(
+        F.struct(F.col("_own").alias("_end"), F.when(F.lit(False), F.col("_at")).alias("_at")),
+        F.struct(F.col("_closes").alias("_end"), F.col("_at")))).alias("_e")).select("_e.*")
+    later = Window.orderBy(F.col("_end").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closed = ends.groupBy("_end").agg(F.min("_at").alias("_at")).select("_end", F.min("_at").over(later).alias("_closed"))
+    # one row per window of the covered time: a century of hours is under 900,000 rows
+    marked = df.withColumn("_end", own_end).join(F.broadcast(closed), "_end", "left")
+    return marked.where(F.col("_closed").isNull() | (arrival <= F.col("_closed"))).select(*df.columns)
 
 
 def silences(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.times import day_end_instant
 from riverbed.operators.event_time import ARRIVAL_ORDER, drop_late
-from riverbed.operators.messages import ITEM_VIEW_UTC_OFFSET, valid_item_views
+from riverbed.operators.messages import ITEM_VIEW_UTC_OFFSET, decode_item_views, valid_item_views
 from riverbed.operators.sequence import micros, running_aggregate, running_aggregates
 from riverbed.operators.topn import group_top_n
 from riverbed.plans import sql_fragments as q
 from riverbed.sources.tables import read_table
+from riverbed.sources.topics import distinct_messages
 
 DAY_DELAY_SECONDS = 15
+DAY_SECONDS = 24 * 3600
 
 _VIEWS = f"(SELECT * FROM {q.item_views()} WHERE valid)"
 _KEPT = f"""(SELECT * FROM (
@@ -119,8 +120,8 @@ def item_day_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kept_views(msgs: DataFrame, delay_seconds: int = DAY_DELAY_SECONDS) -> DataFrame:
     """Valid views that arrive before their UTC+8 day closes under the watermark."""
-    views = valid_item_views(msgs)
-    return drop_late(views, "event_time", day_end_instant(F.col("day"), ITEM_VIEW_UTC_OFFSET), delay_seconds)
+    views = decode_item_views(msgs).where("valid").drop("valid")
+    return distinct_messages(drop_late(views, "event_time", DAY_SECONDS, delay_seconds, ITEM_VIEW_UTC_OFFSET * 3600))
 
 
 def daily_item_running_count(msgs: DataFrame) -> DataFrame:
@@ -194,9 +195,8 @@ LEFT JOIN (SELECT day, count(*)::BIGINT AS kept FROM {_KEPT} GROUP BY day) k USI
 def item_view_lateness(msgs: DataFrame, delay_seconds: int = DAY_DELAY_SECONDS) -> DataFrame:
     """Per UTC+8 day: valid views, views a streaming job keeps, views it drops as late, and the
     late share - how much a daily report loses to the watermark."""
-    views = valid_item_views(msgs)
-    kept = drop_late(views, "event_time", day_end_instant(F.col("day"), ITEM_VIEW_UTC_OFFSET), delay_seconds)
-    all_days = views.groupBy("day").agg(F.count(F.lit(1)).alias("views"))
+    kept = kept_views(msgs, delay_seconds)
+    all_days = valid_item_views(msgs).groupBy("day").agg(F.count(F.lit(1)).alias("views"))
     kept_days = kept.groupBy("day").agg(F.count(F.lit(1)).alias("kept"))
     out = all_days.join(kept_days, "day", "left").fillna(0, ["kept"])
     return out.select("day", "views", "kept", (F.col("views") - F.col("kept")).alias("late"),

@@ -69,11 +69,9 @@ def pv_uv_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pv_uv_tumbling(msgs: DataFrame, size_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
     """What the streaming job emits: windows of ``size_seconds`` with a ``delay_seconds`` watermark,
     where a message arriving after its window closed is dropped."""
-    events = decoded_events(msgs)
-    size = f"{int(size_seconds)} seconds"
-    window_end = F.window("event_time", size)["end"]
-    kept = drop_late(events, "event_time", window_end, delay_seconds)
-    return pv_uv(kept, size)
+    events = decode_person_events(msgs).where("valid").drop("valid")
+    kept = distinct_messages(drop_late(events, "event_time", size_seconds, delay_seconds))
+    return pv_uv(kept, f"{int(size_seconds)} seconds")
 
 
 def pv_uv_tumbling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
