@@ -1,9 +1,9 @@
 """Lookups against stores that cannot be scanned: concurrent calls per task, bounded and timed.
 
-Prefer a join whenever the store can be read as a table. This operator is for the rest: each task
-resolves the distinct keys of its Arrow batch through a thread pool of ``capacity`` calls at a
-time; a call that has not answered within ``timeout_seconds`` yields ``fallback`` and the row is
-still emitted.
+Prefer a join whenever the store can be read as a table. This operator is for the rest: the
+distinct keys are dealt to tasks, each task calls the store with up to ``capacity`` calls at a
+time, and the answers are joined back to the rows. A call that has not answered within
+``timeout_seconds`` gives ``fallback``, so every row is still emitted.
 """
 
 from __future__ import annotations
@@ -12,73 +12,69 @@ import concurrent.futures as cf
 import time
 from typing import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riverbed.session import ship_package
 
 
-def _resolve(keys: list, fetch: Callable, capacity: int, timeout_seconds: float, fallback) -> dict:
-    """Resolve keys with at most ``capacity`` calls in flight; each call has its own deadline.
+class TimedCalls:
+    """Calls ``fetch`` for many keys with at most ``capacity`` calls running.
 
-    A call past its deadline gives ``fallback`` and frees its slot at once. Its thread is left to
-    finish on its own (a running call cannot be interrupted), so the pool allows extra threads.
+    A running call cannot be interrupted, so one past its deadline gives ``fallback`` but counts as
+    running until it ends. An error of ``fetch`` within its time is raised.
     """
-    answers: dict = {}
-    pool = cf.ThreadPoolExecutor(max_workers=capacity * 4)
-    waiting = list(reversed(keys))
-    in_flight: dict = {}
-    try:
-        while waiting or in_flight:
-            while waiting and len(in_flight) < capacity:
-                k = waiting.pop()
-                in_flight[pool.submit(fetch, k)] = (k, time.monotonic() + timeout_seconds)
-            next_deadline = min(d for _, d in in_flight.values())
-            done, _ = cf.wait(list(in_flight), timeout=max(0.0, next_deadline - time.monotonic()),
-                              return_when=cf.FIRST_COMPLETED)
-            for fut in done:
-                k, _ = in_flight.pop(fut)
-                try:
-                    answers[k] = fut.result()
-                except Exception:
-                    answers[k] = fallback
+
+    def __init__(self, fetch: Callable, capacity: int, timeout_seconds: float, fallback):
+        self.fetch, self.capacity, self.timeout, self.fallback = fetch, capacity, timeout_seconds, fallback
+        self.pool = cf.ThreadPoolExecutor(max_workers=capacity)
+        self.running: set = set()
+
+    def resolve(self, keys: list) -> dict:
+        answers, waiting, deadlines = {}, list(reversed(keys)), {}
+        while waiting or deadlines:
+            self.running = {call for call in self.running if not call.done()}
+            while waiting and len(self.running) < self.capacity:
+                key = waiting.pop()
+                call = self.pool.submit(self.fetch, key)
+                self.running.add(call)
+                deadlines[call] = (key, time.monotonic() + self.timeout)
+            patience = max(0.0, min(d for _, d in deadlines.values()) - time.monotonic()) if deadlines else None
+            cf.wait(set(deadlines) | self.running, timeout=patience, return_when=cf.FIRST_COMPLETED)
             now = time.monotonic()
-            for fut, (k, deadline) in list(in_flight.items()):
-                if deadline <= now:
-                    answers[k] = fallback
-                    del in_flight[fut]
-    finally:
-        pool.shutdown(wait=False, cancel_futures=True)
-    return answers
+            for call, (key, deadline) in list(deadlines.items()):
+                if call.done() or deadline <= now:
+                    answers[key] = call.result() if call.done() else self.fallback
+                    del deadlines[call]
+        return answers
+
+    def close(self) -> None:
+        self.pool.shutdown(wait=False, cancel_futures=True)
 
 
 def lookup_remote(df: DataFrame, key: str, out: str, fetch: Callable, capacity: int = 10,
                   timeout_seconds: float = 5.0, fallback=None, out_type: T.DataType = T.StringType(),
-                  cache_size: int = 100_000, num_partitions: int | None = None) -> DataFrame:
-    """Add ``out = fetch(key)`` to every row, with at most ``capacity`` calls in flight per task.
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out = fetch(key)`` to every row, with at most ``capacity`` calls running per task.
 
-    Rows are hash-partitioned by key into ``num_partitions`` tasks (default: the shuffle partition
-    count) so the calls run in parallel even when the input is small enough for adaptive execution
-    to merge it into one task, and each task sees only its share of the keys.
+    Each distinct key is looked up once, however many rows carry it; a NULL key is not looked up and
+    gives NULL. The keys are spread over ``num_partitions`` tasks (default: the shuffle partition
+    count). An error of ``fetch`` fails the task, which Spark then tries again.
     """
     spark = df.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = df.repartition(n, key)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, out_type)])
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, key)
 
     def run(batches):
-        cache: dict = {}
-        for pdf in batches:
-            keys = [k for k in pd.unique(pdf[key]) if k is not None and not (isinstance(k, float) and pd.isna(k))]
-            answers = {k: cache[k] for k in keys if k in cache}
-            fresh = _resolve([k for k in keys if k not in answers], fetch, capacity, timeout_seconds, fallback)
-            answers.update(fresh)
-            for k, v in fresh.items():
-                if len(cache) < cache_size and v is not fallback and v != fallback:
-                    cache[k] = v
-            result = pdf.copy()
-            result[out] = [answers.get(k) if k is not None else None for k in pdf[key]]
-            yield result
-    return df.mapInPandas(run, schema)
+        calls = TimedCalls(fetch, capacity, timeout_seconds, fallback)
+        try:
+            for pdf in batches:
+                answers = calls.resolve(pdf[key].tolist())
+                yield pdf.assign(**{out: [answers[k] for k in pdf[key]]})
+        finally:
+            calls.close()
+
+    answers = keys.mapInPandas(run, T.StructType([df.schema[key], T.StructField(out, out_type)]))
+    return df.join(answers, key, "left").select(*df.columns, out)

@@ -1,14 +1,22 @@
 """Late messages, odd numbers and times, and incomplete cell rows."""
 
 import datetime as dt
+import json
+import threading
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import parse_int
+from riverbed.functions.sql_functions import register_range_rows, register_range_sum
 from riverbed.functions.text import split_dropping_trailing
 from riverbed.functions.times import DASHED_SECONDS, day_at_offset, epoch_millis_to_time, parse_time
 from riverbed.operators.cells import CELL_COLUMNS, cells_get_rows, cells_to_records
-from riverbed.plans.cell_jobs import customer_records, upsert_users
+from riverbed.operators.ranges import range_rows
+from riverbed.operators.remote import TimedCalls
+from riverbed.plans.cell_jobs import amount_range_sum, customer_records, upsert_users
+from riverbed.plans.lookups import remote_name_relay
 from riverbed.plans.stream_jobs import TEXT_LINES_SCHEMA, table_stream
 from riverbed.session import scratch_path
 from riverbed.sources.topics import ENVELOPE_SCHEMA, read_envelope_stream
@@ -98,3 +106,71 @@ def test_stream_over_a_table_in_several_files(spark):
     run_available(stream.writeStream.foreachBatch(lambda b, _: seen.append(b.count()))
                   .option("checkpointLocation", scratch_path(spark, "ckpt")))
     assert sum(seen) == 6
+
+
+def test_amounts_too_great_for_exact_decimals_are_added(spark):
+    cells = spark.createDataFrame([("amounts", k, "info", "c0", v, 1) for k, v in
+                                   [("1", "5"), ("2", "1e21"), ("21", "0.25"), ("22", "1e999"), ("23", "x")]], CELLS)
+    probes = spark.createDataFrame([("1",), ("2",), ("21",)], "id string")
+    got = {r.id: r.total for r in amount_range_sum(probes, cells).collect()}
+    assert got == {"1": 1e21 + 5.25, "2": 1e21 + 0.25, "21": 0.25}
+
+
+def test_range_rows_over_several_blocks_with_repeated_keys(spark):
+    keys = ["a", "b", "b", "b", "c", "d", None]
+    recs = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "row_key string, n int")
+    probes = spark.createDataFrame([("",), ("b",), ("bb",), ("x",), (None,)], "id string")
+    probes.createOrReplaceTempView("block_probes")
+    want = sorted((p, n) for p in ["", "b", "bb", "x"] for n, k in enumerate(keys) if k and p <= k < "d")
+    assert sorted((r.id, r.n) for r in range_rows(probes, recs, "d", block_records=2).collect()) == want
+    register_range_rows(spark, recs, "d", "block_rows")
+    by_sql = spark.sql("SELECT p.id, r.n FROM block_probes p, LATERAL block_rows(p.id) r").collect()
+    assert sorted((r.id, r.n) for r in by_sql) == want
+
+
+def test_range_functions_over_an_empty_table(spark):
+    spark.createDataFrame([("1",), (None,)], "id string").createOrReplaceTempView("two_probes")
+    register_range_sum(spark, spark.createDataFrame([], "row_key string, value decimal(38,18)"), "3", "sum_of_none")
+    assert {r.id: r.total for r in spark.sql("SELECT id, sum_of_none(id) AS total FROM two_probes").collect()} == {"1": 0.0, None: None}
+
+
+def test_late_calls_keep_their_slot_and_every_key_is_called():
+    running, most, called, lock = [0], [0], [], threading.Lock()
+
+    def fetch(key):
+        with lock:
+            running[0] += 1
+            most[0] = max(most[0], running[0])
+            called.append(key)
+        time.sleep(0.6 if key % 3 == 0 else 0)
+        with lock:
+            running[0] -= 1
+        return key
+
+    calls = TimedCalls(fetch, capacity=2, timeout_seconds=0.3, fallback="late")
+    answers = calls.resolve(list(range(9)))
+    calls.close()
+    assert answers == {k: "late" if k % 3 == 0 else k for k in range(9)}
+    assert most[0] <= 2 and sorted(called) == list(range(9))
+
+
+def test_errors_of_a_remote_store_are_raised():
+    def fetch(key):
+        raise ConnectionError(key)
+
+    with pytest.raises(ConnectionError):
+        TimedCalls(fetch, 2, 5, "late").resolve(["a"])
+
+
+def test_remote_names_keep_the_record_on_a_timeout(spark):
+    # made-up messages: a known id, an id whose lookup is late, an unknown id, and no id
+    values = ['{"id": "1", "name": "x", "k": 1}', '{"id": "2", "name": "x"}', '{"id": "3", "name": "x"}', '{"name": "id"}']
+    rows = [(None, v.encode(), "t", 0, i, dt.datetime(2026, 3, 1)) for i, v in enumerate(values)]
+
+    def fetch(key):
+        time.sleep(3 if key == "2" else 0)
+        return "ann" if key == "1" else None
+
+    out = remote_name_relay(spark.createDataFrame(rows, ENVELOPE_SCHEMA), fetch, "unknown", timeout_seconds=1.5)
+    assert {r.offset: json.loads(r.value_out) for r in out.collect()} == {
+        0: {"id": "1", "name": "ann", "k": 1}, 1: {"id": "2", "name": "unknown"}, 2: {"id": "3"}, 3: {}}
