@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document."""
-    return encode_documents(docs, tokenizer_spec(spark)).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
+    return encode_documents(docs, tokenizer_spec(spark), decode=False).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
