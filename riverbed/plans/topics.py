@@ -5,9 +5,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riverbed.functions.json import variant_kind
+from riverbed.plans import sql_fragments as q
 from riverbed.sources.tables import read_table
-from riverbed.sources.topics import ENVELOPE_COLUMNS, replay_from_time
+from riverbed.sources.topics import ENVELOPE_COLUMNS, distinct_messages, replay_from_time
 
 TOPIC_TABLES = ["txn_messages", "person_events", "item_views", "heartbeats"]
 
@@ -52,7 +55,6 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     Counting per (topic, partition, offset) first is a partial aggregate, so the shuffle carries one
     row per message, never the payload.
     """
-    from pyspark.sql import functions as F
     per_offset = messages.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
     return per_offset.groupBy("topic", "partition").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages"),
@@ -62,3 +64,48 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
 
 def topic_redelivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery_report(topic_union_job(spark, tables_dir))
+
+
+JSON_TOPIC_TABLES = ["txn_messages", "person_events", "heartbeats"]
+
+
+def _profile_sql(table: str) -> str:
+    return f"""
+SELECT topic, field, type, count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (SELECT topic, "timestamp", field, CASE WHEN field IS NULL THEN 'unreadable' ELSE
+        CASE json_type(s, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END END AS type
+      FROM (SELECT *, unnest(CASE WHEN obj THEN list_distinct(json_keys(s)) ELSE [NULL] END) AS field
+            FROM {q.json_object_source(table)}))
+GROUP BY topic, field, type"""
+
+
+# Fields of the JSON topics with their types.
+TOPIC_FIELD_PROFILE_SQL = "\nUNION ALL".join(map(_profile_sql, JSON_TOPIC_TABLES))
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """Which top-level fields JSON messages hold, with which types, how often, and when first and last.
+
+    Each message counts once. One that is no complete JSON object counts as ``unreadable``, with a
+    null field. If an object repeats a name, its first value counts.
+    """
+    text = F.col("value").cast("string")
+    fields = F.when(F.ltrim(text).startswith("{"), F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+    kind = lambda value: F.regexp_extract(variant_kind(value), "^[A-Z]+", 0)
+    read = distinct_messages(messages.select("topic", "partition", "offset", "timestamp", "value")) \
+        .select("topic", "timestamp", F.map_entries(fields).alias("fields"))
+    names = F.transform("fields", lambda f: f["key"])
+    first = F.filter("fields", lambda f, i: F.array_position(names, f["key"]) == i + 1)
+    found = (read.where("fields IS NOT NULL").select("topic", "timestamp", F.explode(first).alias("f"))
+             .select("topic", "timestamp", F.col("f.key").alias("field"), kind(F.col("f.value")).alias("kind"))
+             .withColumn("type", F.when(F.col("kind").isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower("kind"))
+                         .when(F.col("kind") == "VOID", "null").otherwise("number")))
+    unreadable = read.where("fields IS NULL").select("topic", "timestamp", F.lit(None).cast("string").alias("field"),
+                                                     F.lit("unreadable").alias("type"))
+    return (found.select("topic", "timestamp", "field", "type").union(unreadable).groupBy("topic", "field", "type")
+            .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+
+
+def topic_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_profile(union_topics([read_table(spark, tables_dir, t) for t in JSON_TOPIC_TABLES]))
