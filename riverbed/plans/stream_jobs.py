@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.plans.text_jobs import BATCH_WORD_COUNT_SQL
 from riverbed.session import scratch_path
-from riverbed.sources.tables import table_path
+from riverbed.sources.tables import table_stream
 from riverbed.streaming.word_counts import stream_file_word_count
 
 TEXT_LINES_SCHEMA = "path string, line_no bigint, line string"
@@ -15,16 +15,6 @@ TEXT_LINES_SCHEMA = "path string, line_no bigint, line string"
 STREAM_FILE_WORD_COUNT_SQL = BATCH_WORD_COUNT_SQL
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table, a Parquet file or a folder of them, as a stream (one file per batch).
-
-    Spark streams a single file only if it is named by a pattern, here one that fits just its name.
-    """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(table_path(tables_dir, f"[{name[0]}]{name[1:]}")))
-
-
 def stream_file_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table_stream(spark, tables_dir, "text_lines", TEXT_LINES_SCHEMA)
     return stream_file_word_count(spark, lines, scratch_path(spark, "word_updates"),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 
 def publish(df: DataFrame, value: Column, key: Column | None = None, folder: str | None = None,
-            kafka: dict | None = None, keep: list[str] | None = None) -> None:
+            kafka: dict | None = None, keep: list[str] | None = None, mode: str = "append") -> None:
     """Write one message per row with ``value`` (and optional ``key``) as text.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``topic``) the rows go to a broker
-    (at-least-once); with ``folder`` they are appended as Parquet, keeping the ``keep`` columns
+    (at-least-once); with ``folder`` they are written as Parquet in ``mode``, keeping the ``keep`` columns
     beside ``key`` and ``value`` so the published rows can be read back as typed records.
     """
     msgs = df.select(*(keep or []), (key if key is not None else F.lit(None)).cast("string").alias("key"),
@@ -20,6 +20,6 @@ def publish(df: DataFrame, value: Column, key: Column | None = None, folder: str
     if kafka:
         msgs.select("key", "value").write.format("kafka").options(**kafka).save()
     elif folder:
-        msgs.write.mode("append").parquet(folder)
+        msgs.write.mode(mode).parquet(folder)
     else:
         raise ValueError("give a folder or Kafka options")

@@ -12,3 +12,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters are pushed into the Parquet scan by Catalyst."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """Read one table, a Parquet file or a folder of them, as a stream (``max_files_per_trigger`` files per batch).
+
+    Spark streams a single file only if it is named by a pattern, here one that fits just its name.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(table_path(tables_dir, f"[{name[0]}]{name[1:]}")))
