@@ -12,6 +12,12 @@ from riverbed.sources.tables import read_table
 #: Share of documents that a lexicon term occurs in: an inverse document frequency of 3.0 to 6.2.
 LEAST_SHARE, MOST_SHARE = 0.002, 0.05
 
+#: A text that holds more than this share of all rows, with its copies, counts once in the lexicon.
+COPY_SHARE = 0.0001
+
+#: A text with a smaller share of its terms in the lexicon is taken by all its terms.
+LEAST_KNOWN = 0.125
+
 TERM_BREAK = r"[\s\p{Punct}]+"
 
 #: Terms are first counted in this many slots; only terms of full enough slots are counted singly.
@@ -29,20 +35,35 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), TERM_BREAK))
 
 
+def without_copies(texts: DataFrame) -> DataFrame:
+    """``text`` of every row, but only once for a text that holds over ``COPY_SHARE`` of all rows.
+
+    At most 1 / ``COPY_SHARE`` texts are that frequent, so their hashes are broadcast and the other
+    texts stay where they are.
+    """
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    least = F.lit(max(1, COPY_SHARE * texts.count()))
+    frequent = F.broadcast(hashed.groupBy("hash").count().where(F.col("count") > least).select("hash").checkpoint())
+    once = hashed.join(frequent, "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
+    return hashed.join(frequent, "hash", "left_anti").select("text").union(once.select("text"))
+
+
 def band_lexicon(texts: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> DataFrame:
     """Hashes (``term``) of the terms that occur in ``least_share`` to ``most_share`` of all texts.
 
+    Copies of a frequent text count once, so that they do not make its terms look common.
     A document with d distinct terms adds at most d to all counts, so the lexicon has at most (mean
     d) / ``least_share`` terms, however many documents there are. Rare terms, which are most of a
     vocabulary, never reach the shuffle: a first pass counts documents per hash slot, and only
     terms in slots that reach the least count are counted one by one.
     """
+    checkpoint_dir(texts.sparkSession)
+    texts = without_copies(texts)
     documents = texts.count()
     term = (texts.select(F.explode(_terms(F.col("text"))).alias("word")).where("word <> ''")
             .select(F.xxhash64("word").alias("term")))
     slot = F.col("term").bitwiseAND(F.lit(COUNT_SLOTS - 1)).cast("int")
     full_slots = term.groupBy(slot.alias("slot")).count().where(F.col("count") >= least_share * documents).select("slot")
-    checkpoint_dir(texts.sparkSession)
     # at most COUNT_SLOTS integers: 4 MB
     return (term.join(F.broadcast(full_slots), slot == F.col("slot"), "left_semi")
             .groupBy("term").count()
@@ -91,21 +112,33 @@ def likeness(one: Column, other: Column) -> Column:
 def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: DataFrame, *keep: Column) -> DataFrame:
     """``key``, the columns to ``keep``, and a subset-hash array for each text column in ``names``.
 
-    Equal texts get equal fingerprints; rows that share a key must hold equal texts. A text without
-    lexicon terms (also an empty one) is taken as a single term, so only equal texts match it.
+    Rows that share a key must hold equal texts. Where less than ``LEAST_KNOWN`` of the first text's
+    terms are in the lexicon, all texts of the row are taken by all their terms: near copies that
+    fill much of a table make their own terms common, and a few rows have no terms of middling
+    frequency. Equal first texts so get equal fingerprints, and the others stay comparable with the
+    first. A text without terms (also an empty one) is taken as a single term.
     """
     terms = (texts.select(key, F.posexplode(F.array(*names)).alias("which", "text"))
-             .select(key, "which", F.explode(_terms(F.col("text"))).alias("word"))
-             .select(key, "which", F.xxhash64("word").alias("term"))
+             .select(key, "which", _terms(F.col("text")).alias("words"))
+             .select(key, "which", F.size("words").alias("size"), F.explode("words").alias("word"))
+             .select(key, "which", "size", F.xxhash64("word").alias("term"))
              # bounded by the least document share, see band_lexicon
              .join(F.broadcast(lexicon), "term"))
-    bags = terms.groupBy(key).agg(*[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}")
-                                    for i in range(len(names))])
-    whole = texts.select(key, *keep, *[F.xxhash64(F.lower(n)).alias(f"_whole{i}") for i, n in enumerate(names)])
-    kept = [c for c in whole.columns if not c.startswith("_whole")]
-    return whole.join(bags, key, "left").select(*kept, *[
-        subset_hashes(F.when(F.size(f"_bag{i}") > 0, F.col(f"_bag{i}")).otherwise(F.array(f"_whole{i}"))).alias(n)
-        for i, n in enumerate(names)])
+    bags = terms.groupBy(key).agg(
+        F.max(F.when(F.col("which") == 0, F.col("size"))).alias("_size"),
+        *[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}") for i in range(len(names))])
+    # null where the lexicon knows no term of the row
+    known = F.size("_bag0") >= F.greatest(F.lit(1), LEAST_KNOWN * F.col("_size"))
+
+    def held(i: int, name: str) -> Column:
+        words = F.filter(_terms(F.col(name)), lambda word: word != "")
+        every = F.when(~F.coalesce(known, F.lit(False)), F.transform(words, lambda word: F.xxhash64(word)))
+        return _once(F.coalesce(every, F.col(f"_bag{i}")), lambda found: F.when(F.size(found) > 0, found)
+                     .otherwise(F.array(F.xxhash64(F.lower(name)))))
+
+    whole = texts.select(key, *keep, *names)
+    kept = [c for c in whole.columns if c not in names]
+    return whole.join(bags, key, "left").select(*kept, *[subset_hashes(held(i, n)).alias(n) for i, n in enumerate(names)])
 
 
 def edit_likeness(documents: DataFrame) -> DataFrame:

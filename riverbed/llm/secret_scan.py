@@ -33,14 +33,19 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: From the first line of a key to its last, whatever stands between but another first line: header
+#: lines, or line ends written as a backslash and a letter. Without a last line, the key's lines that follow.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s|\\+[nr])+(?:(?:Proc-Type|DEK-Info):[^\n\\]*|[A-Za-z0-9+/=]{20,}))*)")
+
 #: Reports list kinds in this order where spans start together.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2,
          least=8, any_case=True, hints=("password", "passwd", "secret", "token", "apikey", "api_key")),
     Rule("access", r"AKIA[A-Z0-9]+", least=16, hints=("akia",)),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?",
-         hints=("-----begin",)),
+    Rule("private_key", PRIVATE_KEY, hints=("-----begin",), version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", hints=("eyj",)),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", hints=("gh",)),
 )

@@ -105,6 +105,32 @@ def test_fingerprints_of_few_and_repeated_rows(spark):
     assert len({r.fingerprint for r in rows}) == 3
 
 
+def test_copies_that_fill_much_of_a_table_keep_comparable_fingerprints(spark):
+    rnd = random.Random(11)
+    words = ["".join(rnd.choices("abcdefghij", k=3)) for _ in range(900)]
+    other = [" ".join(rnd.choices(words, k=150)) for _ in range(120)]
+    base = rnd.sample([f"k{w}" for w in sorted(set(words))], 200)
+
+    def edited():
+        return " ".join(rnd.choice(words) if rnd.random() < 0.03 else w for w in base)
+
+    for copies in ([" ".join(base)] * 60, [edited() for _ in range(60)]):
+        # copies have even ids, so that each is followed by another text
+        texts = [(2 * i, t) for i, t in enumerate(copies)] + [(2 * i + 1, t) for i, t in enumerate(other)]
+        rows = [r for r in fingerprints.edit_likeness(frame(spark, texts)).collect() if r.doc_id < 120 and r.doc_id % 2 == 0]
+        mean = lambda name: sum(getattr(r, name) for r in rows) / len(rows)
+        assert mean("near_edited") > 0.4 and mean("near_next") < 0.1
+    near = fingerprints.edit_likeness(frame(spark, list(enumerate(copies)) + [(100 + i, t) for i, t in enumerate(other)])).collect()
+    assert sum(r.near_next for r in near if r.doc_id < 59) / 59 > 0.5
+
+
+def test_a_few_rows_have_comparable_fingerprints(spark):
+    rnd = random.Random(12)
+    texts = [(i, " ".join("".join(rnd.choices("abcdefghij", k=4)) for _ in range(150))) for i in range(5)]
+    rows = fingerprints.edit_likeness(frame(spark, texts)).collect()
+    assert sum(r.near_edited for r in rows) / 5 > 0.3 and max(r.near_next for r in rows) < 0.1
+
+
 # made-up credentials
 SECRETS = ['password = "abcdefgh1"', "token=secret:abcdefgh1", "Api_Key: 1234567", "AKIA" + "A" * 12, "x" + "0f" * 20, "tokens"]
 
@@ -127,6 +153,20 @@ def test_secrets_are_found_hidden_and_scanned_once(spark):
     assert again.count() == 7 and all(r.rules == ["hex@2"] for r in again.collect())
 
 
+def test_whole_private_keys_are_hidden(spark):
+    # made-up keys: random letters between the usual lines
+    rnd = random.Random(9)
+    lines = ["".join(rnd.choices("ABCDwxyz0189+/", k=64)) for _ in range(4)] + ["Qx9="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    forms = ["\n".join([first, *lines, last]), "\\n".join([first, *lines, last]), "\r\n".join([first, *headers, *lines, last]),
+             "\\n".join([first, *headers, *lines, last])]
+    cut_off = ["\n".join([first, *headers, *lines[:4]]), "\\n".join([first, *lines[:4]])]
+    texts = [f'{{"key": "{form}"}} end' for form in forms + cut_off] + [f"{first} is a first line, {forms[0]} end"]
+    hidden = secret_scan.without_secrets(frame(spark, list(enumerate(texts))), scratch_path(spark, "ledger")).orderBy("doc_id").collect()
+    assert [r.text for r in hidden] == ['{"key": "[secret]"} end'] * 6 + ["[secret] is a first line, [secret] end"]
+
+
 def test_shards_share_rows_and_growth_moves_rows_to_the_new_one_only(spark):
     documents = frame(spark, [(i, "é" * (i % 5)) for i in range(4000)] + [(None, None), (3, "x")])
     rows = placement.place_documents(documents, 8).collect()
