@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_documents(docs, tokenizer_spec(spark), decode=False).withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of each document, and the text that they decode to."""
+    return encode_documents(docs, tokenizer_spec(spark)).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
