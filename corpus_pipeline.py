@@ -30,7 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows that share a kept id all stay only if their texts differ; a null id is kept as one of its own.
     """
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*columns)
+    # hashes are enough to tell that no row repeats, and then whole texts are not shuffled
+    if docs.groupBy(F.xxhash64("doc_id", "text")).count().where("count > 1").isEmpty():
+        return kept
+    return kept.groupBy("doc_id", "text").agg(F.min(F.struct(*columns)).alias("row")).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
