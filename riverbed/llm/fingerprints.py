@@ -119,14 +119,12 @@ def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: Dat
     first. A text without terms (also an empty one) is taken as a single term.
     """
     terms = (texts.select(key, F.posexplode(F.array(*names)).alias("which", "text"))
-             .select(key, "which", _terms(F.col("text")).alias("words"))
-             .select(key, "which", F.size("words").alias("size"), F.explode("words").alias("word"))
-             .select(key, "which", "size", F.xxhash64("word").alias("term"))
+             .select(key, "which", F.explode(_terms(F.col("text"))).alias("word"))
+             .select(key, "which", F.xxhash64("word").alias("term"))
              # bounded by the least document share, see band_lexicon
              .join(F.broadcast(lexicon), "term"))
-    bags = terms.groupBy(key).agg(
-        F.max(F.when(F.col("which") == 0, F.col("size"))).alias("_size"),
-        *[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}") for i in range(len(names))])
+    bags = terms.groupBy(key).agg(*[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}")
+                                    for i in range(len(names))])
     # null where the lexicon knows no term of the row
     known = F.size("_bag0") >= F.greatest(F.lit(1), LEAST_KNOWN * F.col("_size"))
 
@@ -136,8 +134,8 @@ def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: Dat
         return _once(F.coalesce(every, F.col(f"_bag{i}")), lambda found: F.when(F.size(found) > 0, found)
                      .otherwise(F.array(F.xxhash64(F.lower(name)))))
 
-    whole = texts.select(key, *keep, *names)
-    kept = [c for c in whole.columns if c not in names]
+    whole = texts.select(key, *keep, *names, F.size(_terms(F.col(names[0]))).alias("_size"))
+    kept = [c for c in whole.columns if c not in (*names, "_size")]
     return whole.join(bags, key, "left").select(*kept, *[subset_hashes(held(i, n)).alias(n) for i, n in enumerate(names)])
 
 
