@@ -1,8 +1,8 @@
 """Top-level fields of JSON objects held in string or binary columns.
 
 Fields are read as text: a JSON string gives its content and a number gives its decimal text, so
-callers decide how strictly to convert. A value that is not a JSON object (truncated, an array,
-NULL) is recognised through Spark's corrupt-record column rather than by a separate parser.
+callers decide how strictly to convert. Only one complete JSON object counts: truncated text, an
+array, two objects in a row, text after the object, single quotes and ``NaN`` do not.
 """
 
 from __future__ import annotations
@@ -18,20 +18,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def object_schema(names: list[str], typed: tuple = ()) -> T.StructType:
-    return T.StructType([T.StructField(n, T.VariantType() if n in typed else T.StringType()) for n in names]
-                        + [T.StructField(CORRUPT, T.StringType())])
+def one_object(value, data_type: str) -> Column:
+    """A JSON object read as ``data_type`` (a struct or a map), NULL for everything else.
+
+    Spark's parser stops after the first value and ignores what follows. Inside a wrapper with a
+    last field of its own, whatever follows the object breaks the wrapper or hides that field.
+    """
+    wrapped = F.concat(F.lit('{"message":'), _col(value).cast("string"), F.lit(',"end":0}'))
+    read = F.from_json(wrapped, f"message {data_type}, end int, {CORRUPT} string",
+                       {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(read["end"].isNotNull() & read[CORRUPT].isNull(), read["message"])
 
 
 def decode_object(value, names: list[str], typed: tuple = ()) -> Column:
-    """Struct of the named fields plus the corrupt-record marker (names are case-sensitive).
+    """Struct of the named fields of a JSON object (names are case-sensitive), NULL if the value is none.
 
     Fields are read as text, except those in ``typed``, which are kept as variants so callers can
     tell a JSON string from a number (see ``variant_text`` and ``variant_kind``).
     """
-    text = _col(value).cast("string")
-    return F.from_json(text, object_schema(names, tuple(typed)),
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    schema = T.StructType([T.StructField(n, T.VariantType() if n in typed else T.StringType()) for n in names])
+    return one_object(value, schema.simpleString())
 
 
 def variant_text(v: Column) -> Column:
@@ -52,12 +58,6 @@ def is_json_integer(v: Column) -> Column:
     return variant_kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def is_object(decoded: Column, value) -> Column:
-    """True when the original value parsed as a JSON object."""
-    return _col(value).isNotNull() & decoded.isNotNull() & decoded[CORRUPT].isNull() & \
-        F.ltrim(_col(value).cast("string")).startswith("{")
-
-
 def set_field(value, name: str, new_value: Column) -> Column:
     """Replace one field of a JSON object of unknown schema, or remove it when ``new_value`` is NULL.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import decode_object, is_json_integer, is_json_string, is_object, variant_text
+from riverbed.functions.json import decode_object, is_json_integer, is_json_string, variant_text
 from riverbed.functions.numbers import parse_double, parse_long
 from riverbed.functions.times import (DASHED_SECONDS, DASHED_SECONDS_TEXT, SLASHED_LOOSE, SLASHED_LOOSE_TEXT,
                                       epoch_millis_to_second, epoch_millis_to_time, parse_time,
@@ -33,7 +33,7 @@ def decode_transactions(messages: DataFrame, keep: tuple = ("topic", "partition"
     milliseconds, else NULL) and the ``massage_timestamp`` field as text.
     """
     j = decode_object(F.col("value"), TRANSACTION_FIELDS, typed=("id", "name", "massage_timestamp"))
-    obj = is_object(j, F.col("value"))
+    obj = j.isNotNull()
     stamp = j["massage_timestamp"]
     stamp_text = variant_text(stamp)
     event_time = F.when(is_json_string(stamp), parse_time(stamp_text, DASHED_SECONDS, DASHED_SECONDS_TEXT)) \
@@ -56,7 +56,7 @@ def decode_person_events(messages: DataFrame, keep: tuple = ("topic", "partition
     ``valid`` marks JSON objects with an integer ``ts`` (number or numeric string).
     """
     j = decode_object(F.col("value"), PERSON_FIELDS)
-    obj = is_object(j, F.col("value"))
+    obj = j.isNotNull()
     ts = parse_long(j["ts"])
     return messages.select(
         *keep,
@@ -74,7 +74,7 @@ def decode_heartbeats(messages: DataFrame, keep: tuple = ("topic", "partition",
     ``valid`` marks objects with a non-null NAME and an integer HEARTBEAT (number or integer text).
     """
     j = decode_object(F.col("value"), HEARTBEAT_FIELDS, typed=("NAME",))
-    obj = is_object(j, F.col("value"))
+    obj = j.isNotNull()
     beat = parse_long(j["HEARTBEAT"])
     return messages.select(
         *keep,

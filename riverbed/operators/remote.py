@@ -65,7 +65,8 @@ def lookup_remote(df: DataFrame, key: str, out: str, fetch: Callable, capacity:
     spark = df.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, key)
+    # dealt by a hash: Spark would take a repartition by the key itself for a repeat of distinct() and merge small partitions
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, F.xxhash64(key))
 
     def run(batches):
         calls = TimedCalls(fetch, capacity, timeout_seconds, fallback)

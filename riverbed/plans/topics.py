@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.json import variant_kind
+from riverbed.functions.json import one_object, variant_kind
 from riverbed.plans import sql_fragments as q
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import ENVELOPE_COLUMNS, distinct_messages, replay_from_time
@@ -90,8 +90,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     Each message counts once. One that is no complete JSON object counts as ``unreadable``, with a
     null field. If an object repeats a name, its first value counts.
     """
-    text = F.col("value").cast("string")
-    fields = F.when(F.ltrim(text).startswith("{"), F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+    fields = one_object("value", "map<string,variant>")
     kind = lambda value: F.regexp_extract(variant_kind(value), "^[A-Z]+", 0)
     read = distinct_messages(messages.select("topic", "partition", "offset", "timestamp", "value")) \
         .select("topic", "timestamp", F.map_entries(fields).alias("fields"))
