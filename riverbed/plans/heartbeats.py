@@ -47,6 +47,11 @@ SELECT name, ts AS last_seen, ts + INTERVAL 60 SECOND AS fires_at, cnt::BIGINT A
 FROM c WHERE next_ts IS NULL OR next_ts - ts > INTERVAL 60 SECOND
 """
 
+# Valid beats of each watched name.
+WATCHED_TOTALS_SQL = f"""
+SELECT name, count(*)::BIGINT AS count FROM {_VALID} WHERE name IN (SELECT name FROM heartbeat_watch) GROUP BY name
+"""
+
 # Running totals of the most active name on the 5 s tick grid.
 HEARTBEAT_RELAY_SQL = f"""
 WITH v AS (SELECT name, epoch_us("timestamp") AS us FROM {_VALID}),

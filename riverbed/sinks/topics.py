@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 
 def publish(df: DataFrame, value: Column, key: Column | None = None, folder: str | None = None,
@@ -23,3 +24,15 @@ def publish(df: DataFrame, value: Column, key: Column | None = None, folder: str
         msgs.write.mode(mode).parquet(folder)
     else:
         raise ValueError("give a folder or Kafka options")
+
+
+def publish_stream(rows: DataFrame, topic: str, checkpoint: str, route: str | None = None) -> DataStreamWriter:
+    """A writer that publishes a stream of messages to a topic folder, each batch at once and only once.
+
+    Batches are staged as files and become visible together when Spark notes them in the folder's
+    log. ``spark.read.parquet(topic)`` follows that log: a batch that was cut off shows nothing,
+    and its replay shows each message once. With ``route``, a column, one topic per value is
+    published; a batch becomes visible in all of them or in none.
+    """
+    writer = rows.writeStream.format("parquet").option("path", topic).option("checkpointLocation", checkpoint)
+    return writer.partitionBy(route) if route else writer

@@ -1,81 +1,115 @@
-"""Heartbeat counts reported on a processing-time tick grid, as a real stateful stream.
-
-Per watched name the job keeps one checkpointed count. The first message of a name arms a timer
-``first_ms`` later; each timer emits ``(name, tick, count)`` and re-arms itself ``period_ms`` later,
-so a name is reported even when it sends nothing. State and timers live in the RocksDB state store
-and survive restarts through the checkpoint.
-"""
+"""Heartbeat reports on a wall-clock grid and silences by broker time, as stateful streams."""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from riverbed.operators.messages import decode_heartbeats
-from riverbed.session import ship_package
+from riverbed.sinks.topics import publish_stream
+from riverbed.streaming.deliveries import first_deliveries, prepare_state
 
 REPORT_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("tick", T.TimestampType()),
                               T.StructField("count", T.LongType())])
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def _per_name(beats: pd.DataFrame) -> pd.DataFrame:
+    """Number of valid beats per watched name; those of other names count under no name."""
+    counts = beats.loc[beats["valid"], "name"].value_counts(dropna=False)
+    return pd.DataFrame({"name": counts.index.astype(object), "n": counts.to_numpy("int64")})
 
 
 class TickingCounter(StatefulProcessor):
-    """Counts rows per key and reports the running count on a repeating processing-time timer."""
+    """Counts per name, reported together on one repeating processing-time timer.
+
+    The first valid message of any name starts the clock. Ticks missed while the stream was down or
+    busy are skipped; the grid stays.
+    """
 
     def __init__(self, first_ms: int, period_ms: int):
-        self.first_ms = first_ms
-        self.period_ms = period_ms
+        self.first_ms, self.period_ms = first_ms, period_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]))
+        self.counts = handle.getMapState("counts", T.StructType([T.StructField("name", T.StringType())]),
+                                         T.StructType([T.StructField("n", T.LongType())]))
+        self.started = handle.getValueState("started", T.StructType([T.StructField("ms", T.LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        seen = sum(len(pdf) for pdf in rows)
-        before = self.count.get()[0] if self.count.exists() else None
-        self.count.update(((before or 0) + seen,))
-        if before is None:
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.first_ms)
+        for frame in rows:
+            for name, n in frame.groupby("name")["n"].sum().items():
+                before = self.counts.getValue((name,))[0] if self.counts.containsKey((name,)) else 0
+                self.counts.updateValue((name,), (before + int(n),))
+        if not self.started.exists():
+            now = timerValues.getCurrentProcessingTimeInMs()
+            self.started.update((now,))
+            self.handle.registerTimer(now + self.first_ms)
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        self.handle.registerTimer(fired + self.period_ms)
-        n = self.count.get()[0] if self.count.exists() else 0
-        tick = dt.datetime.fromtimestamp(fired / 1000, tz=dt.timezone.utc).replace(tzinfo=None)
-        yield pd.DataFrame({"name": [key[0]], "tick": [pd.Timestamp(tick)], "count": [n]})
+        due, now = expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentProcessingTimeInMs()
+        missed = max(0, now - due) // self.period_ms
+        self.handle.registerTimer(due + (missed + 1) * self.period_ms)
+        tick = pd.Timestamp(dt.datetime.fromtimestamp((due + missed * self.period_ms) / 1000, dt.timezone.utc).replace(tzinfo=None))
+        found = [(name[0], tick, n[0]) for name, n in self.counts.iterator()]
+        if found:
+            yield pd.DataFrame(found, columns=["name", "tick", "count"])
 
     def close(self) -> None:
         pass
 
 
 def heartbeat_reports(messages: DataFrame, watch: list[str], first_ms: int = 500, period_ms: int = 5000) -> DataFrame:
-    """A streaming DataFrame of ``(name, tick, count)`` reports for the watched names.
+    """A stream of ``name, tick, count``: every watched name seen so far with its number of valid beats.
 
-    Each (partition, offset) should reach the stream once (a deduplicating source or a stream over
-    a deduplicated archive); invalid heartbeats are skipped.
+    Reports go out ``first_ms`` after the first valid message arrives and every ``period_ms`` after
+    that, also while nothing arrives. Each message counts once, however often it is delivered. The
+    watch list is short, and beats are counted per name before they meet, so one task can report.
     """
-    spark = messages.sparkSession
-    ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    beats = decode_heartbeats(messages, keep=("partition", "offset")).where("valid") \
-        .where(F.col("name").isin(list(watch))).select("name")
-    return beats.groupBy("name").transformWithStateInPandas(
-        statefulProcessor=TickingCounter(first_ms, period_ms), outputStructType=REPORT_SCHEMA,
-        outputMode="Update", timeMode="ProcessingTime")
+    prepare_state(messages.sparkSession, __name__)
+    beats = decode_heartbeats(messages, keep=("topic", "partition", "offset"))
+    watched = F.when(F.col("name").isin(list(watch)), F.col("name"))
+    counts = first_deliveries(beats.select("topic", "partition", "offset", F.coalesce("valid", F.lit(False)).alias("valid"),
+                                           watched.alias("name")), _per_name, COUNT_SCHEMA)
+    return counts.withColumn("clock", F.lit(0)).groupBy("clock").transformWithStateInPandas(
+        TickingCounter(first_ms, period_ms), REPORT_SCHEMA, "Append", "ProcessingTime")
 
 
-def publish_reports(reports: DataFrame, publish, checkpoint: str, every: str = "1 second"):
-    """Start the report stream, handing each micro-batch of reports to ``publish(df, batch_id)``
-    (for example ``streaming.archive.kafka_publisher``); the checkpoint is written every trigger."""
-    return (reports.writeStream.outputMode("update").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+def publish_reports(reports: DataFrame, topic: str, checkpoint: str, every: str = "1 second") -> StreamingQuery:
+    """Start the reports as messages ``<name> <tick> <count>`` of an output topic, with a checkpoint at every trigger.
+
+    The number of reports in each batch shows in the query's progress as ``observedMetrics``.
+    """
+    text = F.concat_ws(" ", "name", F.date_format("tick", "yyyy-MM-dd HH:mm:ss.SSS"), F.col("count").cast("string"))
+    rows = reports.select(F.col("name").cast("binary").alias("key"), text.cast("binary").alias("value"), "name", "tick", "count")
+    return publish_stream(rows.observe("reports", F.count(F.lit(1)).alias("n")), topic, checkpoint).trigger(processingTime=every).start()
+
+
+def run_until_reported(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Wait until all input has been read and a later batch has sent reports, then stop the query."""
+    read = reported = -1
+    try:
+        while query.isActive and not (0 <= read < reported):
+            time.sleep(poll_seconds)
+            for progress in query.recentProgress:
+                batch, sent = progress["batchId"], progress["observedMetrics"].get("reports")
+                if progress["numInputRows"]:
+                    read = max(read, batch)
+                if sent and sent["n"]:
+                    reported = max(reported, batch)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
 
 
 SILENCE_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("last_seen", T.TimestampType()),
@@ -130,9 +164,7 @@ class SilenceWatcher(StatefulProcessor):
 def silence_reports(messages: DataFrame, gap_seconds: int = 60, delay: str = "10 seconds") -> DataFrame:
     """A stream of ``(name, last_seen, fires_at, count)`` whenever a name has been silent for more
     than ``gap_seconds`` of broker time; the count is the name's lifetime total and never resets."""
-    spark = messages.sparkSession
-    ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    prepare_state(messages.sparkSession, __name__)
     beats = decode_heartbeats(messages, keep=("partition", "offset", "timestamp")).where("valid") \
         .withWatermark("timestamp", delay) \
         .select("name", "timestamp", (F.unix_micros("timestamp") / 1000).cast("long").alias("event_ms"))

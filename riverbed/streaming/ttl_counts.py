@@ -19,7 +19,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from riverbed.operators.messages import decode_item_views
 from riverbed.session import ship_package
-from riverbed.streaming.heartbeats import ROCKSDB_PROVIDER
+from riverbed.streaming.deliveries import ROCKSDB_PROVIDER
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                               T.StructField("day", T.DateType()), T.StructField("item", T.StringType()),

@@ -1,52 +1,62 @@
 import datetime as dt
 import json
-import time
 
 from riverbed.session import scratch_path
 from riverbed.sources.topics import ENVELOPE_SCHEMA, read_envelope_stream
-from riverbed.streaming.heartbeats import heartbeat_reports, publish_reports
+from riverbed.streaming.deliveries import BLOCK, first_deliveries
+from riverbed.streaming.heartbeats import heartbeat_reports, publish_reports, run_until_reported
+from riverbed.streaming.runner import run_available
 
+T0 = dt.datetime(2026, 3, 1)
 
-def test_reports_tick_while_idle_and_never_decrease(spark):
-    t0 = dt.datetime(2026, 3, 1)
-    # made-up heartbeats: two watched names, one unwatched name and one broken message
-    values = [{"NAME": "LISI", "HEARTBEAT": "1"}, {"NAME": "LISI", "HEARTBEAT": 2}, {"NAME": "ZHAO", "HEARTBEAT": "3"},
-              {"NAME": "OTHER", "HEARTBEAT": "4"}, {"name": "LISI", "HEARTBEAT": "5"}]
-    rows = [(None, json.dumps(v).encode(), "heartbeats", 0, i, t0 + dt.timedelta(seconds=i)) for i, v in enumerate(values)]
-    rows.append((None, b'{"NAME":"LISI","HEA', "heartbeats", 0, 99, t0))
-    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
-    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{inbox}/d0")
-    reports = heartbeat_reports(read_envelope_stream(spark, inbox), ["LISI", "ZHAO", "NOBODY"], first_ms=200, period_ms=1000)
 
-    def publish(df, batch_id):
-        df.write.mode("append").parquet(out)
+def envelopes(spark, values, first=0):
+    """Made-up messages of one partition, one second apart."""
+    return spark.createDataFrame([(None, v.encode(), "heartbeats", 0, first + i, T0 + dt.timedelta(seconds=i))
+                                  for i, v in enumerate(values)], ENVELOPE_SCHEMA)
+
+
+def test_reports_tick_while_idle_and_survive_a_restart_with_redelivery(spark):
+    beat = lambda name, n=1: json.dumps({"NAME": name, "HEARTBEAT": n})
+    first = [beat("LISI"), beat("LISI", "2"), beat("ZHAO"), beat("OTHER"), beat("zhao"), '{"NAME":"LISI","HEA', '{"name":"LISI","HEARTBEAT":1}']
+    inbox, topic, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "topic"), scratch_path(spark, "ckpt")
 
-    query = publish_reports(reports, publish, ckpt, every="500 milliseconds")
-    try:
-        deadline = time.time() + 60
-        while time.time() < deadline:
-            time.sleep(2)
-            try:
-                if spark.read.schema(reports.schema).parquet(out).where("name = 'LISI'").count() >= 3:
-                    break
-            except Exception:
-                pass
-    finally:
-        query.stop()
-    got = spark.read.parquet(out).orderBy("name", "tick").collect()
-    lisi = [r for r in got if r.name == "LISI"]
-    assert len(lisi) >= 3
-    assert all(r["count"] == 2 for r in lisi)
-    assert {r.name for r in got} <= {"LISI", "ZHAO"}
-    ticks = [r.tick for r in lisi]
-    assert all((b - a).total_seconds() == 1.0 for a, b in zip(ticks, ticks[1:]))
+    def run():
+        reports = heartbeat_reports(read_envelope_stream(spark, inbox), ["LISI", "ZHAO", "NOBODY"], first_ms=200, period_ms=1000)
+        run_until_reported(publish_reports(reports, topic, ckpt, every="200 milliseconds"))
+
+    envelopes(spark, first).write.parquet(f"{inbox}/d0")
+    run()
+    before = spark.read.parquet(topic).collect()
+    assert before and {(r.name, r["count"]) for r in before} == {("LISI", 2), ("ZHAO", 1)}
+    # the second delivery repeats the first and adds two beats
+    envelopes(spark, [*first, beat("LISI"), beat("ZHAO")]).write.parquet(f"{inbox}/d1")
+    run()
+    rows = sorted(spark.read.parquet(topic).collect(), key=lambda r: r.tick)
+    assert {(r.name, r["count"]) for r in rows[-2:]} == {("LISI", 3), ("ZHAO", 2)}
+    for name in ("LISI", "ZHAO"):
+        own = [r for r in rows if r.name == name]
+        assert [r["count"] for r in own] == sorted(r["count"] for r in own)
+        assert all((b.tick - a.tick).total_seconds() % 1 == 0 for a, b in zip(own, own[1:]))
+        assert own[0].value.decode() == f"{name} {own[0].tick:%Y-%m-%d %H:%M:%S}.{own[0].tick.microsecond // 1000:03d} {own[0]['count']}"
+
+
+def test_each_message_passes_once_however_late_its_copy(spark):
+    inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+    for part, (first, count) in enumerate([(BLOCK - 3, 6), (5, 3), (BLOCK - 1, 9), (BLOCK - 3, 4)]):
+        envelopes(spark, ["a"] * count + [""], first).union(envelopes(spark, ["a"], first)).write.parquet(f"{inbox}/d{part}")
+        writer = (first_deliveries(read_envelope_stream(spark, inbox)).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", ckpt))
+        run_available(writer)
+    got = spark.read.parquet(out)
+    assert got.columns == ENVELOPE_SCHEMA.names
+    assert sorted(r.offset for r in got.collect()) == [5, 6, 7, 8, *range(BLOCK - 3, BLOCK + 9)]
 
 
 def test_silences_from_event_time_timers_match_batch(spark):
     from riverbed.plans.heartbeats import heartbeat_idle_timeout
     from riverbed.streaming.heartbeats import silence_reports
-    from riverbed.streaming.runner import run_available
-    t0 = dt.datetime(2026, 3, 1)
+    t0 = T0
     # made-up beats: A has a 90 s gap, B a 30 s gap, then a late tick moves the watermark on
     plan = [("A", 0), ("A", 10), ("B", 20), ("B", 50), ("A", 100), ("A", 100), ("B", 300), ("A", 400)]
     rows = [(None, json.dumps({"NAME": n, "HEARTBEAT": "1"}).encode(), "heartbeats", 0, i, t0 + dt.timedelta(seconds=s))
