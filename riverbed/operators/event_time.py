@@ -8,14 +8,37 @@ given. Arrival order is broker time, then partition, then offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.operators.sequence import from_micros, micros, running_aggregate, running_aggregates
+from riverbed.session import checkpoint_dir
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
 
+def window_end(event_time: str, window_seconds: int, offset_seconds: int = 0) -> Column:
+    """End (epoch microseconds) of the window that holds a time; see ``drop_late`` for the windows."""
+    width, seen = int(window_seconds) * 1_000_000, micros(event_time)
+    return seen - F.pmod(seen + int(offset_seconds) * 1_000_000, F.lit(width)) + width
+
+
+def _closing_arrivals(ends: DataFrame) -> DataFrame:
+    """``_end, _closed``: the earliest arrival ``_at`` among window ends from ``_end`` on.
+
+    The ends are range-partitioned into blocks. Each block looks back from its own last end, and one
+    row per block carries the earliest arrival of all later blocks.
+    """
+    checkpoint_dir(ends.sparkSession)
+    placed = ends.repartitionByRange("_end").withColumn("_block", F.spark_partition_id()).checkpoint()
+    from_here = lambda window, last: window.rowsBetween(Window.unboundedPreceding, last)
+    later = from_here(Window.partitionBy(F.lit(0)).orderBy(F.desc("_block")), -1)
+    carried = placed.groupBy("_block").agg(F.min("_at").alias("_at")).select("_block", F.min("_at").over(later).alias("_later"))
+    own = from_here(Window.partitionBy("_block").orderBy(F.desc("_end")), Window.currentRow)
+    return (placed.withColumn("_own", F.min("_at").over(own)).join(carried, "_block")
+            .select("_end", F.least("_own", "_later").alias("_closed")))
+
+
 def drop_late(df: DataFrame, event_time: str, window_seconds: int, delay_seconds: int, offset_seconds: int = 0,
               order: list = ARRIVAL_ORDER) -> DataFrame:
     """Keep rows whose window is still open when they arrive (window end after the watermark).
@@ -26,21 +49,18 @@ def drop_late(df: DataFrame, event_time: str, window_seconds: int, delay_seconds
     arrival per window, and a row is late when it arrives after that of its own window. Repeated
     copies of a row do not matter, so deduplicate afterwards. Rows without an event time are kept.
     """
-    width, delay, offset = (int(s) * 1_000_000 for s in (window_seconds, delay_seconds, offset_seconds))
     arrival = F.struct(*order)
-    seen = micros(event_time)
-    own_end = seen - F.pmod(seen + offset, F.lit(width)) + width
+    own_end = window_end(event_time, window_seconds, offset_seconds)
     # the latest window end that this row's event time moves the watermark past
-    closes = seen - delay - F.pmod(seen - delay + offset, F.lit(width))
+    closes = window_end(F.col(event_time) - F.make_dt_interval(secs=F.lit(delay_seconds)), window_seconds, offset_seconds) \
+        - int(window_seconds) * 1_000_000
     reached = df.where(F.col(event_time).isNotNull()).groupBy(own_end.alias("_own"), closes.alias("_closes")) \
         .agg(F.min(arrival).alias("_at"))
     ends = reached.select(F.explode(F.array(
         F.struct(F.col("_own").alias("_end"), F.when(F.lit(False), F.col("_at")).alias("_at")),
         F.struct(F.col("_closes").alias("_end"), F.col("_at")))).alias("_e")).select("_e.*")
-    later = Window.orderBy(F.col("_end").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    closed = ends.groupBy("_end").agg(F.min("_at").alias("_at")).select("_end", F.min("_at").over(later).alias("_closed"))
-    # one row per window of the covered time: a century of hours is under 900,000 rows
-    marked = df.withColumn("_end", own_end).join(F.broadcast(closed), "_end", "left")
+    closed = _closing_arrivals(ends.groupBy("_end").agg(F.min("_at").alias("_at")))
+    marked = df.withColumn("_end", own_end).join(closed, "_end", "left")
     return marked.where(F.col("_closed").isNull() | (arrival <= F.col("_closed"))).select(*df.columns)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from riverbed.operators.event_time import drop_late
 from riverbed.operators.messages import decode_person_events
 from riverbed.plans import sql_fragments as q
-from riverbed.sources.tables import read_table
-from riverbed.sources.topics import distinct_messages
+from riverbed.session import scratch_path
+from riverbed.sources.tables import read_table, table_stream
+from riverbed.sources.topics import ENVELOPE_SCHEMA, distinct_messages
+from riverbed.streaming.pv_uv import closed_windows, open_windows, window_counts
 
 # PV/UV per name and UTC hour, every decoded message counted.
 PV_UV_HOURLY_SQL = f"""
@@ -67,7 +69,7 @@ def pv_uv_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pv_uv_tumbling(msgs: DataFrame, size_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
-    """What the streaming job emits: windows of ``size_seconds`` with a ``delay_seconds`` watermark,
+    """What the stream emits, from a whole topic at once: windows of ``size_seconds`` with a ``delay_seconds`` watermark,
     where a message arriving after its window closed is dropped."""
     events = decode_person_events(msgs).where("valid").drop("valid")
     kept = distinct_messages(drop_late(events, "event_time", size_seconds, delay_seconds))
@@ -75,7 +77,11 @@ def pv_uv_tumbling(msgs: DataFrame, size_seconds: int = 5, delay_seconds: int =
 
 
 def pv_uv_tumbling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pv_uv_tumbling(person_messages(spark, tables_dir))
+    """The topic read as a stream to its end. Its files don't follow broker time, so they make one micro-batch."""
+    store = scratch_path(spark, "person-windows")
+    topic = table_stream(spark, tables_dir, "person_events", ENVELOPE_SCHEMA, max_files_per_trigger=2**31 - 1)
+    window_counts(topic, f"{store}/windows", f"{store}/checkpoint")
+    return closed_windows(spark, f"{store}/windows").union(open_windows(spark, f"{store}/windows"))
 
 
 def as_changelog(result: DataFrame) -> DataFrame:

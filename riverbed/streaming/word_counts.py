@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.aggregates import word_count
-from riverbed.sinks.tables import with_batch_id
+from riverbed.sinks.tables import replace_batch
 from riverbed.streaming.runner import run_available
 
 
@@ -44,23 +44,23 @@ def stream_file_word_count(spark: SparkSession, lines_stream: DataFrame, out_dir
     return final_counts_from_text(spark, out_dir)
 
 
-def append_count_history(counts: DataFrame, history_dir: str, checkpoint: str, timeout_seconds: float | None = None):
-    """Append every count update as ``(word, counts, appendtime, batch_id)``; ``appendtime`` is the
-    write time as 'yyyy-MM-dd HH:mm:ss' (24-hour clock). A replayed batch rewrites its own part, so
-    history rows are never lost and counts never rise above the true totals."""
+def append_count_history(counts: DataFrame, table: str, checkpoint: str, timeout_seconds: float | None = None):
+    """Append every count update as ``word, counts, appendtime, batch_id`` to a catalog table.
+
+    ``appendtime`` is the write time as 'yyyy-MM-dd HH:mm:ss' (24-hour clock). A batch that runs again
+    after a stop replaces its own rows, so none are lost or repeated.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("word", F.col("n").alias("counts"),
-                            F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("appendtime"))
-        with_batch_id(rows, batch_id).write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
+        replace_batch(batch.select("word", F.col("n").alias("counts"),
+                                   F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("appendtime")), table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint)
     return run_available(writer, timeout_seconds)
 
 
-def topic_word_count_history(spark: SparkSession, messages: DataFrame, history_dir: str, checkpoint: str) -> DataFrame:
-    """Running word counts of text messages appended to a history; returns the greatest count per word."""
+def topic_word_count_history(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Running word counts of text messages appended to a history table; returns the greatest count per word."""
     lines = messages.select(F.col("value").cast("string").alias("line"))
-    append_count_history(word_count(lines), history_dir, checkpoint)
-    history = spark.read.parquet(history_dir)
-    return history.groupBy("word").agg(F.max("counts").cast("bigint").alias("counts"))
+    append_count_history(word_count(lines), table, checkpoint)
+    return spark.table(table).groupBy("word").agg(F.max("counts").cast("bigint").alias("counts"))

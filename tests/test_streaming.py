@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from riverbed.operators.aggregates import word_count
 from riverbed.plans import person_events as pe
 from riverbed.session import scratch_path
+from riverbed.sinks.tables import replace_batch
+from riverbed.sources.catalog import create_database
 from riverbed.sources.topics import ENVELOPE_SCHEMA, read_envelope_stream
 from riverbed.streaming.archive import archive_topic
-from riverbed.streaming.pv_uv import pv_uv_stream
+from riverbed.streaming.pv_uv import closed_windows, open_windows, window_counts
 from riverbed.streaming.runner import run_available, run_until_caught_up
-from riverbed.streaming.word_counts import stream_file_word_count
+from riverbed.streaming.word_counts import stream_file_word_count, topic_word_count_history
 
 
 def _envelopes(spark, rows):
@@ -45,35 +47,36 @@ def test_archive_restart_keeps_each_message_once(spark):
     assert got.select("partition", "offset").distinct().count() == 20
 
 
-def test_streaming_pv_uv_matches_replay_when_each_message_is_a_batch(spark):
-    base = 1772323200000  # 2026-03-01 00:00:00 UTC in epoch milliseconds
-    events = [("ann", "20", 0), ("ann", "20", 1000), ("ann", None, 4999), ("ann", "30", 5000),
-              ("bob", "7", 50000), ("bob", "8", 1000), ("ann", "31", 70000), ("ann", "32", 2000),
-              ("bob", "7", 71000)]
-    msgs = []
-    t0 = dt.datetime(2026, 3, 1, 1, 0, 0)
-    for i, (name, age, ms) in enumerate(events):
-        value = json.dumps({"name": name, "age": age, "ts": base + ms}).encode()
-        msgs.append((None, value, "person_events", 0, i, t0 + dt.timedelta(seconds=i)))
+def test_windows_of_a_restarted_stream_equal_the_replay(spark, mid_dir):
+    topic = pe.person_messages(spark, mid_dir)
+    cuts = topic.select(F.percentile_approx(F.unix_micros("timestamp"), [0.3, 0.7])).first()[0]
+    us = F.unix_micros("timestamp")
+    inbox, store, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "store"), scratch_path(spark, "ckpt")
+    closed = []
+    # the last delivery brings the first one again
+    for i, part in enumerate([us < cuts[0], (us >= cuts[0]) & (us < cuts[1]), (us >= cuts[1]) | (us < cuts[0])]):
+        topic.where(part).write.parquet(f"{inbox}/d{i}")
+        window_counts(read_envelope_stream(spark, inbox), store, ckpt)
+        closed.append(closed_windows(spark, store).count())
+    assert 0 < closed[0] < closed[1] < closed[2] and open_windows(spark, store).count() > 0
+    got = closed_windows(spark, store).union(open_windows(spark, store))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, pe.pv_uv_tumbling(topic).collect()))
+
+
+def test_count_history_grows_by_batch_and_replaces_a_repeated_one(spark):
+    table = "history_" + os.urandom(4).hex()
+    database = f"db_{table}"
+    create_database(spark, database, scratch_path(spark, database))
     inbox, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "ckpt")
-    for i, m in enumerate(msgs):
-        _envelopes(spark, [m]).coalesce(1).write.parquet(f"{inbox}/d{i:03d}")
-    name = "pv_uv_" + os.urandom(4).hex()
-    stream = read_envelope_stream(spark, inbox, max_files_per_trigger=1)
-    writer = pv_uv_stream(stream).writeStream.outputMode("append").format("memory").queryName(name) \
-        .option("checkpointLocation", ckpt)
-    run_available(writer)
-    got = {(r.name, r.window_start): (r.pv, r.uv) for r in spark.table(name).collect()}
-    replay = {(r.name, r.window_start): (r.pv, r.uv) for r in pe.pv_uv_tumbling(_envelopes(spark, msgs)).collect()}
-    # Spark drops a row only once the watermark of an earlier micro-batch has passed its window, so
-    # the stream keeps every row the per-arrival rule keeps, and possibly a few more
-    final_wm = dt.datetime(2026, 3, 1, 0, 1, 11) - dt.timedelta(seconds=5)
-    for key, (pv, uv) in replay.items():
-        if key[1] + dt.timedelta(seconds=5) <= final_wm:
-            assert got[key][0] >= pv and got[key][1] >= uv
-    ann0 = (("ann", dt.datetime(2026, 3, 1, 0, 0, 0)))
-    assert replay[ann0] == (2, 1) and got[ann0] == (2, 1)
-    assert ("bob", dt.datetime(2026, 3, 1, 0, 0, 0)) not in replay
+    for i, text in enumerate([b"a b a", b"b c"]):
+        _envelopes(spark, [(None, text, "lines", 0, i, dt.datetime(2026, 3, 1))]).write.parquet(f"{inbox}/d{i}")
+        counts = topic_word_count_history(spark, read_envelope_stream(spark, inbox), f"{database}.{table}", ckpt)
+    assert {r.word: r.counts for r in counts.collect()} == {"a": 2, "b": 2, "c": 1}
+    rows = spark.table(f"{database}.{table}")
+    assert sorted((r.batch_id, r.word, r.counts) for r in rows.collect()) == [(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1)]
+    again = spark.createDataFrame([("b", 2, "now")], "word string, counts bigint, appendtime string")
+    replace_batch(again, f"{database}.{table}", 1)
+    assert sorted((r.batch_id, r.word, r.counts) for r in spark.table(f"{database}.{table}").collect()) == [(0, "a", 2), (0, "b", 1), (1, "b", 2)]
 
 
 def test_daily_item_counts_stream_final_counts_equal_batch(spark):
