@@ -6,6 +6,7 @@ import datetime as dt
 import time
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,11 +117,21 @@ SILENCE_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructFi
                                T.StructField("fires_at", T.TimestampType()), T.StructField("count", T.LongType())])
 
 
+def _runs(spans: np.ndarray, gap_ms: int) -> np.ndarray:
+    """Merge ``first, last, messages`` rows that lie at most ``gap_ms`` apart, in order of time."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    starts = np.flatnonzero(np.append(True, spans[1:, 0] - reach[:-1] > gap_ms))
+    return np.stack([spans[starts, 0], np.maximum.reduceat(spans[:, 1], starts), np.add.reduceat(spans[:, 2], starts)], axis=1)
+
+
 class SilenceWatcher(StatefulProcessor):
     """Lifetime count per key and an event-time timer ``gap_ms`` after the key's latest message.
 
     Gaps inside one micro-batch, or between the previous batch and this one, are reported
     directly; the timer reports the silence after the last message once the watermark passes it.
+    The state remembers that, so that the message which ends the silence does not report it again.
+    Messages come in pieces and only the runs between silences are held.
     """
 
     def __init__(self, gap_ms: int):
@@ -128,8 +139,8 @@ class SilenceWatcher(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("seen", T.StructType([T.StructField("n", T.LongType()),
-                                                                 T.StructField("last_ms", T.LongType())]))
+        self.state = handle.getValueState("seen", T.StructType([
+            T.StructField("n", T.LongType()), T.StructField("last_ms", T.LongType()), T.StructField("reported", T.BooleanType())]))
 
     def _row(self, key, last_ms: int, n: int) -> dict:
         last = pd.Timestamp(last_ms, unit="ms")
@@ -137,25 +148,32 @@ class SilenceWatcher(StatefulProcessor):
                 "count": n}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        times = pd.concat(list(rows), ignore_index=True)["event_ms"].sort_values().to_numpy()
-        n, last_ms = (self.state.get()[0], self.state.get()[1]) if self.state.exists() else (0, None)
+        runs = np.empty((0, 3), np.int64)
+        for frame in rows:
+            times = frame["event_ms"].to_numpy("int64")
+            runs = _runs(np.concatenate([runs, np.stack([times, times, np.ones_like(times)], axis=1)]), self.gap_ms)
+        n, last_ms, reported = self.state.get() if self.state.exists() else (0, None, True)
         out = []
-        for t in times:
-            t = int(t)
-            if last_ms is not None and t != last_ms and t - last_ms > self.gap_ms:
+        for first, last, count in runs.tolist():
+            if not reported and first - last_ms > self.gap_ms:
                 out.append(self._row(key, last_ms, n))
-            n += 1
-            last_ms = t if last_ms is None else max(last_ms, t)
+            # a message from before a reported silence counts, but does not end it
+            if last_ms is None or last > last_ms:
+                last_ms, reported = last, False
+            n += count
         for old in self.handle.listTimers():
             self.handle.deleteTimer(old)
-        self.handle.registerTimer(last_ms + self.gap_ms)
-        self.state.update((n, last_ms))
+        if not reported:
+            self.handle.registerTimer(last_ms + self.gap_ms)
+        self.state.update((n, last_ms, reported))
         if out:
             yield pd.DataFrame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        n, last_ms = self.state.get()
-        yield pd.DataFrame([self._row(key, last_ms, n)])
+        n, last_ms, reported = self.state.get()
+        if not reported:
+            self.state.update((n, last_ms, True))
+            yield pd.DataFrame([self._row(key, last_ms, n)])
 
     def close(self) -> None:
         pass
@@ -163,9 +181,12 @@ class SilenceWatcher(StatefulProcessor):
 
 def silence_reports(messages: DataFrame, gap_seconds: int = 60, delay: str = "10 seconds") -> DataFrame:
     """A stream of ``(name, last_seen, fires_at, count)`` whenever a name has been silent for more
-    than ``gap_seconds`` of broker time; the count is the name's lifetime total and never resets."""
+    than ``gap_seconds`` of broker time; the count is the name's lifetime total and never resets.
+
+    Each message counts once, however often it is delivered, and each silence is reported once.
+    """
     prepare_state(messages.sparkSession, __name__)
-    beats = decode_heartbeats(messages, keep=("partition", "offset", "timestamp")).where("valid") \
+    beats = first_deliveries(decode_heartbeats(messages)).where("valid") \
         .withWatermark("timestamp", delay) \
         .select("name", "timestamp", (F.unix_micros("timestamp") / 1000).cast("long").alias("event_ms"))
     return beats.groupBy("name").transformWithStateInPandas(

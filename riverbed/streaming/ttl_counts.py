@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from riverbed.operators.messages import decode_item_views
-from riverbed.session import ship_package
-from riverbed.streaming.deliveries import ROCKSDB_PROVIDER
+from riverbed.streaming.deliveries import first_deliveries, prepare_state
 
 OUTPUT_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                               T.StructField("day", T.DateType()), T.StructField("item", T.StringType()),
@@ -51,12 +50,10 @@ class ExpiringCounter(StatefulProcessor):
 
 
 def expiring_item_counts(messages: DataFrame, ttl_ms: int | None = 6 * 3600 * 1000) -> DataFrame:
-    """One row per valid view with its (day, item) count; state expires after ``ttl_ms`` of
+    """One row per valid view, delivered copies aside, with its (day, item) count; state expires after ``ttl_ms`` of
     processing time without a view (never when ``ttl_ms`` is None)."""
-    spark = messages.sparkSession
-    ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    views = decode_item_views(messages).where("valid").select("partition", "offset", "timestamp", "day", "item")
+    prepare_state(messages.sparkSession, __name__)
+    views = first_deliveries(decode_item_views(messages)).where("valid").select("partition", "offset", "timestamp", "day", "item")
     return views.groupBy("day", "item").transformWithStateInPandas(
         statefulProcessor=ExpiringCounter(ttl_ms), outputStructType=OUTPUT_SCHEMA,
         outputMode="Append", timeMode="ProcessingTime")

@@ -53,29 +53,26 @@ def test_each_message_passes_once_however_late_its_copy(spark):
     assert sorted(r.offset for r in got.collect()) == [5, 6, 7, 8, *range(BLOCK - 3, BLOCK + 9)]
 
 
-def test_silences_from_event_time_timers_match_batch(spark):
+def test_each_silence_is_reported_once_whoever_notices_it_first(spark):
     from riverbed.plans.heartbeats import heartbeat_idle_timeout
     from riverbed.streaming.heartbeats import silence_reports
-    t0 = T0
-    # made-up beats: A has a 90 s gap, B a 30 s gap, then a late tick moves the watermark on
-    plan = [("A", 0), ("A", 10), ("B", 20), ("B", 50), ("A", 100), ("A", 100), ("B", 300), ("A", 400)]
-    rows = [(None, json.dumps({"NAME": n, "HEARTBEAT": "1"}).encode(), "heartbeats", 0, i, t0 + dt.timedelta(seconds=s))
-            for i, (n, s) in enumerate(plan)]
+    # made-up beats: B keeps time moving, so that A's silence after 10 s is reported by its timer
+    # before A returns; C has a gap within one delivery, and the last delivery repeats the first
+    deliveries = [[("A", 0), ("A", 10), ("B", 20)], [("B", 50), ("B", 90)], [("B", 140)], [("A", 150), ("A", 150), ("C", 151), ("C", 250)],
+                  [("B", 400)], [("B", 401)]]
+    rows, parts = [], []
+    for plan in deliveries:
+        parts.append([(None, json.dumps({"NAME": n, "HEARTBEAT": "1"}).encode(), "heartbeats", 0, len(rows) + i, T0 + dt.timedelta(seconds=s))
+                      for i, (n, s) in enumerate(plan)])
+        rows += parts[-1]
+    parts[-1] += parts[0]
     inbox, out, ckpt = scratch_path(spark, "inbox"), scratch_path(spark, "out"), scratch_path(spark, "ckpt")
-    for i in range(0, len(rows), 2):
-        spark.createDataFrame(rows[i:i + 2], ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{inbox}/d{i}")
-
-    def sink(df, batch_id):
-        df.write.mode("append").parquet(out)
-
-    writer = silence_reports(read_envelope_stream(spark, inbox, max_files_per_trigger=1), delay="1 second") \
-        .writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", ckpt)
-    run_available(writer, timeout_seconds=120)
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{inbox}/d{i}")
+        writer = silence_reports(read_envelope_stream(spark, inbox), delay="1 second").writeStream.format("parquet")
+        run_available(writer.option("path", out).option("checkpointLocation", ckpt))
     got = sorted((r.name, r.last_seen, r["count"]) for r in spark.read.parquet(out).collect())
-    batch = heartbeat_idle_timeout(spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+    batch = heartbeat_idle_timeout(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()
     # the final silences of each name fire only when a later watermark passes them
-    wm = t0 + dt.timedelta(seconds=400 - 1)
-    want = sorted((r.name, r.last_seen, r["count"]) for r in batch.collect()
-                  if r.fires_at < wm)
-    assert got == want
-    assert ("A", t0 + dt.timedelta(seconds=10), 2) in got
+    assert got == sorted((r.name, r.last_seen, r["count"]) for r in batch if r.fires_at <= T0 + dt.timedelta(seconds=400))
+    assert ("A", T0 + dt.timedelta(seconds=10), 2) in got and ("C", T0 + dt.timedelta(seconds=151), 1) in got
