@@ -15,7 +15,7 @@ LEAST_SHARE, MOST_SHARE = 0.002, 0.05
 #: A text that holds more than this share of all rows, with its copies, counts once in the lexicon.
 COPY_SHARE = 0.0001
 
-#: A text with a smaller share of its terms in the lexicon is taken by all its terms.
+#: Two texts are compared by their lexicon terms if both have this share of their terms there, else by all their terms.
 LEAST_KNOWN = 0.125
 
 TERM_BREAK = r"[\s\p{Punct}]+"
@@ -96,7 +96,7 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def likeness(one: Column, other: Column) -> Column:
+def _equal_share(one: Column, other: Column) -> Column:
     """Share of equal subset hashes, 0 to 1, at the sparsest level where four subsets or more have terms."""
     result = F.lit(0.0)
     for level in range(LEVELS):
@@ -109,34 +109,46 @@ def likeness(one: Column, other: Column) -> Column:
     return result
 
 
+def likeness(one: Column, other: Column) -> Column:
+    """Likeness of two fingerprints, 0 to 1, by lexicon terms where both have them and else by all terms."""
+    known = one["band"].isNotNull() & other["band"].isNotNull()
+    # hashes are chosen before they are compared, so that one comparison serves both kinds
+    pick = lambda print_: F.when(known, print_["band"]).otherwise(print_["whole"])
+    return _once(F.struct(pick(one).alias("one"), pick(other).alias("other")), lambda pair: _equal_share(pair["one"], pair["other"]))
+
+
 def fingerprint_texts(texts: DataFrame, key: str, names: list[str], lexicon: DataFrame, *keep: Column) -> DataFrame:
-    """``key``, the columns to ``keep``, and a subset-hash array for each text column in ``names``.
+    """``key``, the columns to ``keep``, and a fingerprint for each text column in ``names``.
 
-    Rows that share a key must hold equal texts. Where less than ``LEAST_KNOWN`` of the first text's
-    terms are in the lexicon, all texts of the row are taken by all their terms: near copies that
-    fill much of a table make their own terms common, and a few rows have no terms of middling
-    frequency. Equal first texts so get equal fingerprints, and the others stay comparable with the
-    first. A text without terms (also an empty one) is taken as a single term.
+    Rows that share a key must hold equal texts. A fingerprint has subset hashes of the text's
+    lexicon terms (``band``) and of all its terms (``whole``). ``band`` is null where less than
+    ``LEAST_KNOWN`` of the terms are in the lexicon: near copies that fill much of a table make their
+    own terms common, and a few texts have no terms of middling frequency. Equal texts have equal
+    fingerprints. A text without terms (also an empty one) is taken as a single term.
     """
     terms = (texts.select(key, F.posexplode(F.array(*names)).alias("which", "text"))
              .select(key, "which", F.explode(_terms(F.col("text"))).alias("word"))
              .select(key, "which", F.xxhash64("word").alias("term"))
              # bounded by the least document share, see band_lexicon
              .join(F.broadcast(lexicon), "term"))
-    bags = terms.groupBy(key).agg(*[F.collect_list(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}")
+    # sets, because rows may repeat
+    bags = terms.groupBy(key).agg(*[F.collect_set(F.when(F.col("which") == i, F.col("term"))).alias(f"_bag{i}")
                                     for i in range(len(names))])
-    # null where the lexicon knows no term of the row
-    known = F.size("_bag0") >= F.greatest(F.lit(1), LEAST_KNOWN * F.col("_size"))
 
-    def held(i: int, name: str) -> Column:
+    def fingerprint(i: int, name: str) -> Column:
         words = F.filter(_terms(F.col(name)), lambda word: word != "")
-        every = F.when(~F.coalesce(known, F.lit(False)), F.transform(words, lambda word: F.xxhash64(word)))
-        return _once(F.coalesce(every, F.col(f"_bag{i}")), lambda found: F.when(F.size(found) > 0, found)
-                     .otherwise(F.array(F.xxhash64(F.lower(name)))))
+        every = F.transform(words, lambda word: F.xxhash64(word))
+
+        def of_terms(found: Column) -> Column:
+            known = F.size(f"_bag{i}") >= F.greatest(F.lit(1), LEAST_KNOWN * F.size(found))
+            whole = F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(F.lower(name))))
+            return F.struct(F.when(known, subset_hashes(F.col(f"_bag{i}"))).alias("band"), subset_hashes(whole).alias("whole"))
+
+        return _once(every, of_terms).alias(name)
 
-    whole = texts.select(key, *keep, *names, F.size(_terms(F.col(names[0]))).alias("_size"))
-    kept = [c for c in whole.columns if c not in (*names, "_size")]
-    return whole.join(bags, key, "left").select(*kept, *[subset_hashes(held(i, n)).alias(n) for i, n in enumerate(names)])
+    kept = texts.select(key, *keep, *names)
+    return kept.join(bags, key, "left").select(*[c for c in kept.columns if c not in names],
+                                               *[fingerprint(i, n) for i, n in enumerate(names)])
 
 
 def edit_likeness(documents: DataFrame) -> DataFrame:
@@ -166,7 +178,8 @@ def edit_likeness(documents: DataFrame) -> DataFrame:
         both, "key", ["text", "edited"], band_lexicon(documents.select(text.alias("text"))), F.col("next_key"),
         n_chars.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256")).checkpoint()
     other = known.groupBy(F.col("key").alias("next_key")).agg(F.first("text").alias("next_text"))
-    written = {n: F.array_join(F.col(n).cast("array<string>"), ".") for n in ("text", "edited")}
+    written = {n: F.array_join(F.concat(F.coalesce(F.col(n)["band"], F.array()), F.col(n)["whole"]).cast("array<string>"), ".")
+               for n in ("text", "edited")}
     return known.join(other, "next_key").select(
         F.col("key.doc_id").alias("doc_id"), "n_chars", "edited_sha256",
         written["text"].alias("fingerprint"), written["edited"].alias("edited_fingerprint"),

@@ -80,16 +80,16 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), sh
     Rows that repeat exactly count as one document whose expected copies add up. An empty table
     gives an empty one, and documents without words are never taken.
     """
-    columns = documents.columns
-    keyed = documents.withColumn("_row", F.xxhash64(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0null")) for c in columns]))
-    sizes = keyed.select("source", word_count(F.col("text")).alias("size"), F.col("_row").alias("order_key"))
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    row = F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("\0null")) for c in columns])
+    sizes = documents.select("source", word_count(F.col("text")).alias("size"), row.alias("order_key"))
     taken = (copies_to_take(sizes, source_targets(sizes, weights, share, most), seed)
-             .groupBy(F.col("order_key").alias("_row")).agg(F.sum("copies").cast("int").alias("_copies"))
-             .where("_copies > 0"))
-    return (keyed.groupBy("_row").agg(F.first(F.struct(*[F.col(f"`{c}`") for c in columns])).alias("_document"))
-            .join(taken, "_row")
-            .select("_document", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select("_document.*"))
+             .groupBy("order_key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0"))
+    return (documents.select(row.alias("order_key"), F.struct(*columns).alias("document"))
+            .groupBy("order_key").agg(F.first("document").alias("document"))
+            .join(taken, "order_key")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("document.*"))
 
 
 def document_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

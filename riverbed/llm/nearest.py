@@ -101,11 +101,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
     null or non-finite component take no part, nor do rows without an id. Repeated candidate rows
     count once.
 
-    Vectors shrink by the longest one's length, one more component brings each to length 1, and
-    queries are scaled to length 1; the largest inner product is then the smallest distance. Vectors
-    are dealt into shards, each with its own tree, and queries into blocks. Every block visits every
-    shard, and the shards' nearest are merged per query. What a task holds is bounded by the sizes
-    of a shard and a block.
+    Vectors are dealt into shards of similar length, each with its own tree. In a shard they shrink
+    by the longest one's length, one more component brings each to length 1, and queries are scaled
+    to length 1; the largest inner product is then the smallest distance. Queries are dealt into
+    blocks. Every block visits every shard, and the shards' nearest are merged per query by exact
+    score. What a task holds is bounded by the sizes of a shard and a block.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -119,19 +119,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float =
 
     candidates, asked = clean(vectors), clean(queries)
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    count, square = candidates.agg(F.count("*"), F.max(squares)).first()
-    shards, blocks = -(-max(count, 1) // SHARD_ROWS), -(-max(asked.count(), 1) // BLOCK_ROWS)
-    longest = float(square or 1) ** 0.5
+    # lengths of one octave differ by a factor of 2 at most; length 1 lies in the middle of its own
+    octave = F.round(F.log2(F.greatest(squares, F.lit(1e-300))) / 2).cast("int").alias("octave")
+    shards, firsts = 0, []
+    for row in candidates.groupBy(octave).count().orderBy("octave").collect():
+        own = -(-row["count"] // SHARD_ROWS)
+        firsts += [F.lit(row.octave), F.struct(F.lit(shards).alias("first"), F.lit(own).alias("shards"))]
+        shards += own
+    shards, blocks = max(shards, 1), -(-max(asked.count(), 1) // BLOCK_ROWS)
+    place = F.create_map(*firsts)[octave] if firsts else F.lit(None).cast("struct<first int, shards int>")
 
     # of equal vectors only the first k besides the query's own can be hits
     among_equal = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     dealt = (candidates.withColumn("place", among_equal).where(F.col("place") <= k + 1).drop("place")
-             .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")))
+             .withColumn("shard", (place["first"] + F.pmod(F.xxhash64("vec_id"), place["shards"])).cast("int")))
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id", kind="stable")
         whole = np.stack(rows["embedding"].to_numpy())
-        points = whole / longest
+        points = whole / np.sqrt((whole**2).sum(axis=1).max())
         points = np.hstack([points, np.sqrt(np.maximum(1 - (points**2).sum(axis=1), 0))[:, None]])
         ids = rows["vec_id"].to_numpy()
         return pd.DataFrame({"length": rows["length"].iloc[:1], "shard": rows["shard"].iloc[:1],

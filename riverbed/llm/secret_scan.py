@@ -135,23 +135,23 @@ def without_secrets(documents: DataFrame, ledger_path: str, mark: str = "[secret
     Spans that overlap are replaced together. ``n_chars``, where present, follows the new text.
     """
     ledger = update_ledger(documents.sparkSession, documents, ledger_path)
-    columns = documents.columns
     # from left to right: text so far, and where the unread rest begins
     cut = F.aggregate(
-        "_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        "spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
             F.when(s["start"] >= done["at"], F.concat(done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]),
                                                       F.lit(mark))).otherwise(done["text"]).alias("text"),
             F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.char_length("text"))))
-    marked = (documents.withColumn("_blob", blob_id(F.col("text")))
-              .join(current_spans(ledger).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "_blob", "left")
-              .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)))
-    if "n_chars" in columns:
-        kind = documents.schema["n_chars"].dataType
-        marked = marked.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
-                                   .otherwise(F.char_length("text").cast(kind)))
-    return marked.select(*[F.col(f"`{c}`") for c in columns])
+    # the columns travel as one, so that none clashes with those of the ledger
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    marked = (documents.select(whole, blob_id(F.col("text")).alias("blob")).join(current_spans(ledger), "blob", "left")
+              .select("document", "spans", F.col("document.text").alias("text"))
+              .withColumn("cut", F.when(F.col("spans").isNotNull(), cut)))
+    changed = F.col("document").withField("text", F.col("cut"))
+    if "n_chars" in documents.columns:
+        changed = changed.withField("n_chars", F.char_length("cut").cast(documents.schema["n_chars"].dataType))
+    return marked.select(F.when(F.col("cut").isNull(), F.col("document")).otherwise(changed).alias("document")).select("document.*")
 
 
 def document_secret_job(spark: SparkSession, tables_dir: str) -> DataFrame:

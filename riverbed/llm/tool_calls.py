@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,11 +20,13 @@ def fault(value, schema: dict, at: str = "arguments") -> str | None:
     """Where and how a value departs from a schema, or None.
 
     Understood are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties: false``,
-    ``items``, ``minimum`` and ``maximum``.
+    ``items``, ``minimum`` and ``maximum``. ``type`` may list several types.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    fits = lambda kind: isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+    if kinds and not any(map(fits, kinds)):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not one of the allowed values"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -44,21 +47,32 @@ def fault(value, schema: dict, at: str = "arguments") -> str | None:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no blanks, and every character as itself."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no blanks, and every character as itself; half a surrogate pair stays escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
+def _finite(number: str) -> float:
+    """Refuse ``NaN`` and ``Infinity``, which are not JSON, and numbers too great to be written again."""
+    value = float(number)
+    if not math.isfinite(value):
+        raise ValueError(number)
+    return value
 
 
 def written_call(call_id, name, arguments, result, schemas: dict[str, dict]) -> tuple[str, str | None]:
-    """The message of a call and its result, and what is wrong with the arguments."""
+    """The message of a call and its result, and what is wrong with the arguments.
+
+    Arguments that cannot be read, or are nested too deeply to be checked, are written as text.
+    """
+    message = lambda value: canonical({"arguments": value, "id": call_id, "name": name, "result": result})
     try:
-        parsed, problem = json.loads(arguments), None
+        parsed = json.loads(arguments, parse_float=_finite, parse_constant=_finite)
+        return message(parsed), fault(parsed, schemas[name]) if name in schemas else "unknown tool"
     except (TypeError, ValueError):
-        parsed, problem = arguments, "arguments are not JSON"
-    if name not in schemas:
-        problem = problem or "unknown tool"
-    elif not problem:
-        problem = fault(parsed, schemas[name])
-    return canonical({"arguments": parsed, "id": call_id, "name": name, "result": result}), problem
+        return message(arguments), "arguments are not JSON"
+    except RecursionError:
+        return message(arguments), "arguments are nested too deeply"
 
 
 def call_levels(calls: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "natives"), ("old", "young"), ("deaf", "blind", "disabled"),
 )
 
+#: For each term the others of its line, in the order that follows it.
+OTHER_TERMS = {term: line[place + 1:] + line[:place] for line in IDENTITY_TERMS for place, term in enumerate(line)}
+
 WORD = re.compile(r"[^\W\d_]+")
 
 #: Labelled documents that training uses at most (those with the smallest hashes of their ids),
@@ -40,14 +43,8 @@ def words_of(text: str | None) -> set[str]:
 
 
 def swapped(words: set[str], turn: int) -> set[str]:
-    """The words with each identity term replaced by another of its line."""
-    out = set(words)
-    for line in IDENTITY_TERMS:
-        for place, term in enumerate(line):
-            if term in words:
-                out.discard(term)
-                out.add(line[(place + 1 + turn % (len(line) - 1)) % len(line)])
-    return out
+    """The words with each identity term replaced by another of its line, and different terms by different ones."""
+    return {OTHER_TERMS[word][turn % len(OTHER_TERMS[word])] if word in OTHER_TERMS else word for word in words}
 
 
 @dataclass(frozen=True)
@@ -146,7 +143,10 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add ``score`` (0 to 1) of the whole text to every row; null and empty texts get the base score."""
+    """Add ``score`` (0 to 1) of the whole text to every row, in place of a column of that name.
+
+    Null and empty texts get the base score.
+    """
     spark = documents.sparkSession
     ship_package(spark)
     score = F.pandas_udf(lambda texts: pd.Series([classifier.score(t) for t in texts], dtype="float64"), "double")
