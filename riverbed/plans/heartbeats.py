@@ -13,9 +13,9 @@ from riverbed.operators.event_time import silences, tick_totals
 from riverbed.operators.messages import decode_heartbeats
 from riverbed.plans import sql_fragments as q
 from riverbed.session import scratch_path
-from riverbed.sinks.topics import publish
-from riverbed.sources.tables import read_table
-from riverbed.sources.topics import distinct_messages
+from riverbed.sources.tables import read_table, table_stream
+from riverbed.sources.topics import ENVELOPE_SCHEMA, distinct_messages
+from riverbed.streaming.heartbeats import relay_by_broker_time
 
 IDLE_GAP_SECONDS = 60
 TICK_FIRST_MS = 500
@@ -123,9 +123,11 @@ def heartbeat_relay(msgs: DataFrame, watch: DataFrame | None = None) -> DataFram
 
 
 def heartbeat_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reports = heartbeat_relay(beat_messages(spark, tables_dir))
-    topic = scratch_path(spark, "heartbeat_reports")
-    # each report is published as '<name> <tick> <count>', keyed by name
-    text = F.concat_ws(" ", "name", F.date_format("tick", "yyyy-MM-dd HH:mm:ss.SSS"), F.col("count").cast("string"))
-    publish(reports, text, key=F.col("name"), keep=["name", "tick", "count"], folder=topic)
-    return spark.read.parquet(topic).select("name", "tick", "count")
+    """The report of the most active name, with the topic read as a stream to its end and each report published.
+
+    The files of the table don't follow broker time, so they make one micro-batch.
+    """
+    store = scratch_path(spark, "heartbeat-relay")
+    watch = most_active_names(valid_beats(beat_messages(spark, tables_dir))).checkpoint()
+    topic = table_stream(spark, tables_dir, "heartbeats", ENVELOPE_SCHEMA, max_files_per_trigger=2**31 - 1)
+    return relay_by_broker_time(topic, watch, f"{store}/reports", f"{store}/totals", f"{store}/checkpoint", TICK_FIRST_MS, TICK_PERIOD_MS)

@@ -78,3 +78,9 @@ def person_events(distinct: bool = True) -> str:
     return (f"(SELECT *, obj AND ts IS NOT NULL AS valid, to_timestamp(floor(ts / 1000)::BIGINT) AT TIME ZONE 'UTC' AS event_time "
             f"FROM (SELECT partition, \"offset\", \"timestamp\", obj, {text_field('name')} AS name, "
             f"{text_field('age')} AS age, {integer_field('ts')} AS ts FROM {json_object_source('person_events', distinct)}))")
+
+
+def clicks() -> str:
+    """Valid click lines."""
+    return ("(SELECT f[1] AS id, f[2] AS user_click, TRY_CAST(f[3] AS BIGINT) AS time FROM (SELECT string_split(line, ',') AS f FROM click_lines) "
+            f"WHERE len(f) = 3 AND regexp_full_match(f[3], '{INTEGER_RE}') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)")

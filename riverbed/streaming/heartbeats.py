@@ -8,15 +8,17 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from riverbed.operators.messages import decode_heartbeats
-from riverbed.sinks.topics import publish_stream
+from riverbed.operators.sequence import from_micros, running_aggregate
+from riverbed.sinks.topics import publish, publish_stream
 from riverbed.streaming.deliveries import first_deliveries, prepare_state
+from riverbed.streaming.runner import run_available
 
 REPORT_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("tick", T.TimestampType()),
                               T.StructField("count", T.LongType())])
@@ -85,13 +87,16 @@ def heartbeat_reports(messages: DataFrame, watch: list[str], first_ms: int = 500
         TickingCounter(first_ms, period_ms), REPORT_SCHEMA, "Append", "ProcessingTime")
 
 
+def _report_text() -> Column:
+    return F.concat_ws(" ", "name", F.date_format("tick", "yyyy-MM-dd HH:mm:ss.SSS"), F.col("count").cast("string"))
+
+
 def publish_reports(reports: DataFrame, topic: str, checkpoint: str, every: str = "1 second") -> StreamingQuery:
     """Start the reports as messages ``<name> <tick> <count>`` of an output topic, with a checkpoint at every trigger.
 
     The number of reports in each batch shows in the query's progress as ``observedMetrics``.
     """
-    text = F.concat_ws(" ", "name", F.date_format("tick", "yyyy-MM-dd HH:mm:ss.SSS"), F.col("count").cast("string"))
-    rows = reports.select(F.col("name").cast("binary").alias("key"), text.cast("binary").alias("value"), "name", "tick", "count")
+    rows = reports.select(F.col("name").cast("binary").alias("key"), _report_text().cast("binary").alias("value"), "name", "tick", "count")
     return publish_stream(rows.observe("reports", F.count(F.lit(1)).alias("n")), topic, checkpoint).trigger(processingTime=every).start()
 
 
@@ -117,6 +122,54 @@ SILENCE_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructFi
                                T.StructField("fires_at", T.TimestampType()), T.StructField("count", T.LongType())])
 
 
+#: Beats of a watched name so far. The row without a name holds the first and last message time of any name.
+TOTALS_SCHEMA = "name string, beats bigint, start_us bigint, latest_us bigint"
+
+
+def relay_by_broker_time(messages: DataFrame, watch: DataFrame, topic: str, totals: str, checkpoint: str,
+                         first_ms: int = 500, period_ms: int = 5000) -> DataFrame:
+    """Publish watched names' running totals on a grid of broker time; returns ``name, tick, count`` of all reports.
+
+    Reads all waiting messages of a stream, whose micro-batches must follow broker time. Ticks start
+    ``first_ms`` after the first valid message; a name reports at every tick from its first message on,
+    also when it sends nothing. Each message counts once. A batch takes up the totals of the one
+    before it and replaces its own files when it runs again. ``watch`` is a short list of names.
+    """
+    spark = messages.sparkSession
+    first_us, period_us = first_ms * 1000, period_ms * 1000
+    slot = lambda batch_id: f"{totals}/slot={batch_id % 2}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("us", F.unix_micros("timestamp")).persist()
+        before = spark.read.schema(TOTALS_SCHEMA).parquet(slot(batch_id - 1)) if batch_id else spark.createDataFrame([], TOTALS_SCHEMA)
+        clock = before.where("name IS NULL").first()
+        times = [*batch.agg(F.min("us"), F.max("us")).first(), *(clock[2:] if clock else ())]
+        times = [t for t in times if t is not None]
+        start, latest = (clock.start_us if clock and clock.start_us is not None else min(times), max(times)) if times else (0, 0)
+        last_tick = lambda time: (time - start - first_us) // period_us
+        due, done = last_tick(latest) if times else -1, last_tick(clock.latest_us) if clock and clock.latest_us is not None else -1
+        watched = batch.join(F.broadcast(watch.select("name").distinct()), "name")
+        tick = F.greatest(F.lit(done + 1), F.ceil((F.col("us") - start - first_us) / F.lit(period_us))).cast("bigint")
+        # earlier beats count from the first tick that is still to come
+        held = before.where("name IS NOT NULL").select("name", F.lit(done + 1).cast("bigint").alias("k"), F.col("beats").alias("n"))
+        per_tick = (watched.groupBy("name", tick.alias("k")).agg(F.count("*").alias("n")).union(held)
+                    .groupBy("name", "k").agg(F.sum("n").alias("n")))
+        grid = (per_tick.groupBy("name").agg(F.min("k").alias("from")).where(F.col("from") <= due)
+                .select("name", F.explode(F.sequence("from", F.lit(due).cast("bigint"))).alias("k")))
+        counted = running_aggregate(grid.join(per_tick, ["name", "k"], "left"), ["k"], "n", "sum", "count", keys=["name"])
+        reports = counted.select("name", from_micros(F.lit(start + first_us) + F.col("k") * period_us).alias("tick"), "count")
+        publish(reports, _report_text(), key=F.col("name"), keep=["name", "tick", "count"], folder=f"{topic}/batch_id={batch_id}", mode="overwrite")
+        row = (None, None, start, latest) if times else (None, None, None, None)
+        (spark.createDataFrame([row], TOTALS_SCHEMA)
+         .unionByName(per_tick.groupBy("name").agg(F.sum("n").alias("beats")), allowMissingColumns=True)
+         .write.mode("overwrite").parquet(slot(batch_id)))
+        batch.unpersist()
+
+    beats = first_deliveries(decode_heartbeats(messages)).where("valid").select("name", "timestamp")
+    run_available(beats.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(topic).select("name", "tick", "count")
+
+
 def _runs(spans: np.ndarray, gap_ms: int) -> np.ndarray:
     """Merge ``first, last, messages`` rows that lie at most ``gap_ms`` apart, in order of time."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]

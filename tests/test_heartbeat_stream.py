@@ -1,10 +1,13 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from riverbed.session import scratch_path
+from riverbed.sources.tables import read_table
 from riverbed.sources.topics import ENVELOPE_SCHEMA, read_envelope_stream
 from riverbed.streaming.deliveries import BLOCK, first_deliveries
-from riverbed.streaming.heartbeats import heartbeat_reports, publish_reports, run_until_reported
+from riverbed.streaming.heartbeats import heartbeat_reports, publish_reports, relay_by_broker_time, run_until_reported
 from riverbed.streaming.runner import run_available
 
 T0 = dt.datetime(2026, 3, 1)
@@ -76,3 +79,18 @@ def test_each_silence_is_reported_once_whoever_notices_it_first(spark):
     # the final silences of each name fire only when a later watermark passes them
     assert got == sorted((r.name, r.last_seen, r["count"]) for r in batch if r.fires_at <= T0 + dt.timedelta(seconds=400))
     assert ("A", T0 + dt.timedelta(seconds=10), 2) in got and ("C", T0 + dt.timedelta(seconds=151), 1) in got
+
+
+def test_relay_by_broker_time_equals_the_replay_after_restarts(spark, small_dir):
+    from riverbed.plans.heartbeats import heartbeat_relay
+    topic = read_table(spark, small_dir, "heartbeats")
+    watch = read_table(spark, small_dir, "heartbeat_watch")
+    cuts = topic.select(F.percentile_approx(F.unix_micros("timestamp"), [0.3, 0.7])).first()[0]
+    us = F.unix_micros("timestamp")
+    inbox, store = scratch_path(spark, "inbox"), scratch_path(spark, "store")
+    # the last delivery brings the first one again
+    for i, part in enumerate([us < cuts[0], (us >= cuts[0]) & (us < cuts[1]), (us >= cuts[1]) | (us < cuts[0])]):
+        topic.where(part).write.parquet(f"{inbox}/d{i}")
+        got = relay_by_broker_time(read_envelope_stream(spark, inbox), watch, f"{store}/reports", f"{store}/totals", f"{store}/ckpt")
+    expected = heartbeat_relay(topic, watch)
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).count() == 0
