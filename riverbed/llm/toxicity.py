@@ -27,11 +27,10 @@ OTHER_TERMS = {term: line[place + 1:] + line[:place] for line in IDENTITY_TERMS
 
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Labelled documents that training uses at most (those with the smallest hashes of their ids),
-#: and words that it keeps at most (those that tell the labels apart best).
-SAMPLE_DOCUMENTS, SAMPLE_WORDS = 20_000, 1000
+#: Labelled documents that training uses at most: those with the smallest hashes of their ids.
+SAMPLE_DOCUMENTS = 20_000
 
-#: Least log-likelihood ratio between a word and the label. Chance alone gives one word in 200,000 as much.
+#: Least log-likelihood ratio between a label and a word that gets a weight. Chance alone gives one word in 200,000 as much.
 LEAST_EVIDENCE = 21.0
 
 #: Weight of the penalty on score changes under a swap, and of that on large word weights.
@@ -58,6 +57,24 @@ class Classifier:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
 
+class Marks:
+    """Which words of a vocabulary each text has, held as pairs so that room grows with the words in the texts only."""
+
+    def __init__(self, texts: list[set[str]], place: dict[str, int]):
+        found = [[place[w] for w in sorted(words) if w in place] for words in texts]
+        self.text = np.repeat(np.arange(len(texts)), [len(places) for places in found])
+        self.word = np.array([p for places in found for p in places], np.int64)
+        self.texts, self.words = len(texts), len(place)
+
+    def per_text(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of its words' weights for each text."""
+        return np.bincount(self.text, weights[self.word], self.texts)
+
+    def per_word(self, values: np.ndarray) -> np.ndarray:
+        """The sum of its texts' values for each word."""
+        return np.bincount(self.word, values[self.text], self.words)
+
+
 def fit(texts: list[set[str]], toxic: np.ndarray, vocabulary: list[str], steps: int = 400,
         swap_penalty: float = SWAP_PENALTY) -> Classifier:
     """Fit word weights to labelled word sets.
@@ -73,24 +90,17 @@ def fit(texts: list[set[str]], toxic: np.ndarray, vocabulary: list[str], steps:
     others = [swapped(texts[i], i) for i in named]
     vocabulary = sorted(set(vocabulary).intersection(set().union(*texts, *others)))
     place = {w: i for i, w in enumerate(vocabulary)}
-
-    def marks(sets: list[set[str]]) -> np.ndarray:
-        matrix = np.zeros((len(sets), len(vocabulary)), np.float32)
-        for row, words in enumerate(sets):
-            matrix[row, [place[w] for w in words if w in place]] = 1
-        return matrix
-
-    data = marks(texts)
-    change = data[named] - marks(others)
+    data, before, after = Marks(texts, place), Marks([texts[i] for i in named], place), Marks(others, place)
     share = toxic.mean()
-    importance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(toxic)
-    weights, base = np.zeros(len(vocabulary), np.float32), np.float32(0)
-    speed, spread = np.zeros((2, len(vocabulary) + 1), np.float32)
+    importance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
+    weights, base = np.zeros(len(vocabulary)), 0.0
+    speed, spread = np.zeros((2, len(vocabulary) + 1))
     for step in range(1, steps + 1):
-        error = importance * (1 / (1 + np.exp(-(data @ weights + base))) - toxic)
-        slope = data.T @ error + SIZE_PENALTY * weights
-        if len(named):
-            slope = slope + swap_penalty * 2 / len(named) * (change.T @ (change @ weights))
+        error = importance * (1 / (1 + np.exp(-(data.per_text(weights) + base))) - toxic)
+        slope = data.per_word(error) + SIZE_PENALTY * weights
+        if named:
+            change = before.per_text(weights) - after.per_text(weights)
+            slope += swap_penalty * 2 / len(named) * (before.per_word(change) - after.per_word(change))
         slope = np.append(slope, error.sum())
         speed, spread = 0.9 * speed + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         move = 0.05 * speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
@@ -106,8 +116,8 @@ def held_out(doc_id: Column) -> Column:
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Classifier:
     """Fit a classifier to ``labels.toxic`` (0 or 1) of documents that are not held out.
 
-    At most ``sample`` labelled documents are used. Of their words, at most ``SAMPLE_WORDS`` reach
-    the driver, besides identity terms: those with the most evidence about the label.
+    At most ``sample`` labelled documents are used. Every word of theirs with enough evidence about
+    the label gets a weight, and so do identity terms; only these words reach the driver.
     """
     ship_package(documents.sparkSession)
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -135,11 +145,15 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
                     - fit_of(toxic, rows))
     kept = (texts.select("toxic", F.explode("words").alias("word")).groupBy("word")
             .agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic")).where(evidence >= LEAST_EVIDENCE)
-            .orderBy(evidence.desc(), "word").limit(SAMPLE_WORDS).select("word"))
-    vocabulary = sorted({*identity, *(r.word for r in kept.collect())})
-    known = F.array(*map(F.lit, vocabulary))
-    sampled = texts.select("toxic", F.array_intersect("words", known).alias("words")).collect()
-    return fit([set(r.words) for r in sampled], np.array([r.toxic for r in sampled], np.float32), vocabulary)
+            .select("word"))
+    vocabulary = {*identity, *(r.word for r in kept.collect())}
+
+    def weigh(frames):
+        for frame in frames:
+            yield frame.assign(words=[[w for w in words if w in vocabulary] for words in frame["words"]])
+
+    sampled = texts.mapInPandas(weigh, texts.schema).collect()
+    return fit([set(r.words) for r in sampled], np.array([r.toxic for r in sampled], float), sorted(vocabulary))
 
 
 def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
