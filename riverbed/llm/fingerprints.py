@@ -9,12 +9,9 @@ from riverbed.llm.ordering import running_total
 from riverbed.session import checkpoint_dir
 from riverbed.sources.tables import read_table
 
-#: Share of documents that a lexicon term occurs in: an inverse document frequency of 3.0 to 6.2.
+#: Share of different texts that a lexicon term occurs in: an inverse document frequency of 3.0 to 6.2.
 LEAST_SHARE, MOST_SHARE = 0.002, 0.05
 
-#: A text that holds more than this share of all rows, with its copies, counts once in the lexicon.
-COPY_SHARE = 0.0001
-
 #: Two texts are compared by their lexicon terms if both have this share of their terms there, else by all their terms.
 LEAST_KNOWN = 0.125
 
@@ -35,32 +32,18 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), TERM_BREAK))
 
 
-def without_copies(texts: DataFrame) -> DataFrame:
-    """``text`` of every row, but only once for a text that holds over ``COPY_SHARE`` of all rows.
-
-    At most 1 / ``COPY_SHARE`` texts are that frequent, so their hashes are broadcast and the other
-    texts stay where they are.
-    """
-    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
-    least = F.lit(max(1, COPY_SHARE * texts.count()))
-    frequent = F.broadcast(hashed.groupBy("hash").count().where(F.col("count") > least).select("hash").checkpoint())
-    once = hashed.join(frequent, "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
-    return hashed.join(frequent, "hash", "left_anti").select("text").union(once.select("text"))
-
-
 def band_lexicon(texts: DataFrame, least_share: float = LEAST_SHARE, most_share: float = MOST_SHARE) -> DataFrame:
-    """Hashes (``term``) of the terms that occur in ``least_share`` to ``most_share`` of all texts.
+    """Hashes (``term``) of the terms that occur in ``least_share`` to ``most_share`` of all different texts.
 
-    Copies of a frequent text count once, so that they do not make its terms look common.
-    A document with d distinct terms adds at most d to all counts, so the lexicon has at most (mean
+    Copies of a text count once, so that they do not make its terms look common. A text with d distinct terms adds at most d to all counts, so the lexicon has at most (mean
     d) / ``least_share`` terms, however many documents there are. Rare terms, which are most of a
     vocabulary, never reach the shuffle: a first pass counts documents per hash slot, and only
     terms in slots that reach the least count are counted one by one.
     """
     checkpoint_dir(texts.sparkSession)
-    texts = without_copies(texts)
-    documents = texts.count()
-    term = (texts.select(F.explode(_terms(F.col("text"))).alias("word")).where("word <> ''")
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    documents = hashed.select("hash").distinct().count()
+    term = (hashed.dropDuplicates(["hash"]).select(F.explode(_terms(F.col("text"))).alias("word")).where("word <> ''")
             .select(F.xxhash64("word").alias("term")))
     slot = F.col("term").bitwiseAND(F.lit(COUNT_SLOTS - 1)).cast("int")
     full_slots = term.groupBy(slot.alias("slot")).count().where(F.col("count") >= least_share * documents).select("slot")

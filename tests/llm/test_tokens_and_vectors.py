@@ -35,28 +35,46 @@ def test_encoding_equals_the_library(spark, mid_dir):
         assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
-def greedy(word, pieces):
-    count = 0
+def greedy(word, first, later):
+    count, pieces = 0, first
     while word:
         length = next((n for n in range(len(word), 0, -1) if word[:n] in pieces), 0)
         if not length:
             return 1
-        word, count = word[length:], count + 1
+        word, count, pieces = word[length:], count + 1, later
     return count
 
 
 def test_piece_counts_equal_greedy_cutting(spark):
     rnd = random.Random(2)
-    for _ in range(60):
-        pieces = {"".join(rnd.choices("abc", k=rnd.randint(1, 5))) for _ in range(rnd.randint(1, 12))}
-        counter = PieceCounter(pieces)
+    pieces = lambda: {"".join(rnd.choices("abc", k=rnd.randint(1, 5))) for _ in range(rnd.randint(1, 12))}
+    for _ in range(90):
+        first, later = pieces(), pieces()
+        counter = PieceCounter(first, later)
         for _ in range(60):
-            word = "".join(rnd.choices("abc", k=rnd.randint(1, 14)))
-            assert counter.count(word) == greedy(word, pieces), (word, pieces)
+            word = "".join(rnd.choices("abc", k=rnd.randint(0, 14)))
+            assert counter.count(word) == greedy(word, first, later), (word, first, later)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "the the")], "doc_id long, text string")
     assert [tuple(r) for r in count_pieces(odd, tokenizer_spec(spark)).orderBy("doc_id").collect()] == [(1, 0, 0), (2, 0, 0), (3, 2, 2)]
 
 
+def test_piece_counts_tell_ends_of_words_from_the_rest(spark, mid_dir):
+    vocabulary = parse_spec(tokenizer_spec(spark))["model"]["vocab"]
+    ends = {t.removesuffix("</w>")[::-1] for t in vocabulary if t.endswith("</w>")}
+    rest = {t[::-1] for t in vocabulary if not t.endswith("</w>")}
+    texts = read_table(spark, mid_dir, "documents").where(F.col("text").rlike("^[a-z ]+$")).limit(300).select("doc_id", "text")
+    # words beyond any piece's length and a text of many words
+    long = spark.createDataFrame([(-1, "ab" * 20000), (-2, "over and under " * 30000)], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in texts.union(long).collect()}
+    words = {w for text in rows.values() for w in text.split()}
+    expected = {w: greedy(w[::-1], ends, rest) for w in words if len(w) < 100}
+    for r in count_pieces(texts.union(long), tokenizer_spec(spark)).collect():
+        own = rows[r.doc_id].split()
+        assert r.n_words == len(own)
+        assert r.doc_id == -1 or r.n_pieces == sum(expected[w] for w in own)
+    assert count_pieces(texts.limit(0), tokenizer_spec(spark)).count() == 0
+
+
 def test_neighbours_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(700, 8)).astype(np.float32)
