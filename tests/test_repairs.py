@@ -174,3 +174,13 @@ def test_remote_names_keep_the_record_on_a_timeout(spark):
     out = remote_name_relay(spark.createDataFrame(rows, ENVELOPE_SCHEMA), fetch, "unknown", timeout_seconds=1.5)
     assert {r.offset: json.loads(r.value_out) for r in out.collect()} == {
         0: {"id": "1", "name": "ann", "k": 1}, 1: {"id": "2", "name": "unknown"}, 2: {"id": "3"}, 3: {}}
+
+
+def test_small_files_of_a_table_share_a_batch(spark):
+    folder, seen = scratch_path(spark, "tables"), []
+    rows = spark.createDataFrame([("f", i, f"line {i}") for i in range(6)], TEXT_LINES_SCHEMA)
+    rows.repartition(3).write.parquet(f"{folder}/text_lines.parquet")
+    stream = table_stream(spark, folder, "text_lines", TEXT_LINES_SCHEMA, max_bytes_per_trigger=1 << 20)
+    run_available(stream.writeStream.foreachBatch(lambda b, _: seen.append(b.count()))
+                  .option("checkpointLocation", scratch_path(spark, "ckpt")))
+    assert seen == [6]
