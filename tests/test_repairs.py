@@ -184,3 +184,15 @@ def test_small_files_of_a_table_share_a_batch(spark):
     run_available(stream.writeStream.foreachBatch(lambda b, _: seen.append(b.count()))
                   .option("checkpointLocation", scratch_path(spark, "ckpt")))
     assert seen == [6]
+
+
+def test_pairs_of_one_block_come_from_several_tasks(spark):
+    probes = spark.createDataFrame([(f"a{i}",) for i in range(200)], "id string")
+    recs = spark.createDataFrame([(f"b{i}", i) for i in range(50)], "row_key string, n int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = range_rows(probes, recs, "c").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(r["count"] for r in tasks) == 200 * 50 and len(tasks) > 1
