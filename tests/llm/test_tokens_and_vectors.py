@@ -116,3 +116,10 @@ def test_tool_calls_follow_what_they_wait_for(spark):
         (2, 0, "c", "no result"), (2, 1, "x", "waits for itself"), (2, 2, "y", "waits for itself")]
     assert rows[2].message == '{"arguments":{"q":"é"},"id":"c","name":"find","result":"r1"}' and rows[0].n_calls == 2
     assert all(json.loads(r.message)["id"] == r.call_id for r in rows)
+
+
+def test_merging_letters_equals_the_way_through_the_trie(spark):
+    encoder, rnd = TrieEncoder(parse_spec(tokenizer_spec(spark))), random.Random(4)
+    for _ in range(3000):
+        letters = "".join(rnd.choices("aeinrstlhd", k=rnd.randint(1, 45)))
+        assert encoder._merge(letters) == encoder._walk(letters)
