@@ -12,7 +12,7 @@ import concurrent.futures as cf
 import time
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,18 +55,26 @@ class TimedCalls:
 
 def lookup_remote(df: DataFrame, key: str, out: str, fetch: Callable, capacity: int = 10,
                   timeout_seconds: float = 5.0, fallback=None, out_type: T.DataType = T.StringType(),
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, near: Column | None = None) -> DataFrame:
     """Add ``out = fetch(key)`` to every row, with at most ``capacity`` calls running per task.
 
     Each distinct key is looked up once, however many rows carry it; a NULL key is not looked up and
     gives NULL. The keys are spread over ``num_partitions`` tasks (default: the shuffle partition
     count). An error of ``fetch`` fails the task, which Spark then tries again.
+
+    ``near`` tells from the key where the store keeps it, such as its file or region. A task then
+    looks up the keys of one place after another, so that ``fetch`` can hold on to what it has read
+    there. Places are cut where that is needed to give all tasks about as many keys.
     """
     spark = df.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # dealt by a hash: Spark would take a repartition by the key itself for a repeat of distinct() and merge small partitions
-    keys = df.select(key).where(F.col(key).isNotNull()).distinct().repartition(n, F.xxhash64(key))
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    if near is None:
+        # dealt by a hash: Spark would take a repartition by the key itself for a repeat of distinct() and merge small partitions
+        keys = keys.repartition(n, F.xxhash64(key))
+    else:
+        keys = keys.repartitionByRange(n, near, key).sortWithinPartitions(near)
 
     def run(batches):
         calls = TimedCalls(fetch, capacity, timeout_seconds, fallback)

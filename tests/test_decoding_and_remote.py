@@ -44,3 +44,18 @@ def test_remote_lookups_run_in_several_tasks(spark):
     found = lookup_remote(rows, "key", "worker", fetch).collect()
     # tasks that run side by side have a worker process each
     assert len(found) == 400 and len({r.worker for r in found}) > 1
+
+
+def test_remote_lookups_of_one_place_follow_each_other(spark):
+    last = [None]
+
+    def fetch(key):
+        place, last[0] = last[0], int(key) % 40
+        return f"{os.getpid()} {'same' if place == last[0] else 'other'}"
+
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("key"))
+    found = [r.seen.split() for r in lookup_remote(rows, "key", "seen", fetch, capacity=1, num_partitions=4,
+                                                   near=F.col("key").cast("int") % 40).collect()]
+    # each of 4 tasks begins with a new place, which another task may have had as well
+    assert len(found) == 2000 and 40 <= sum(seen == "other" for _, seen in found) <= 44
+    assert len({worker for worker, _ in found}) > 1
