pay_click_settlement: order only the transactions near a click

Symptom: The query used 1320 CPU seconds per GB of input, most of it on transactions that no click could be settled by.
Evidence: Two stages decoded all 1.2 million messages, with 20 and 18 seconds of JVM CPU. A null test had moved below the decoding, where every column it needs parses the message again. All transactions were then sorted for the ordered pass.
Fix: Messages are decoded once and joined with the accounts and stretches of time that clicks ask for. Only what is left is reduced, kept in a checkpoint and put in order.
Effect: at 1 GB of input CPU 1086 -> 487 s, shuffle 0.68 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 169 -> 78 MB; at 6 GB of input CPU 4286 -> 1484 s, shuffle 4.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.80 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 537 -> 442 MB; with hot keys, at 1 GB of input CPU 1016 -> 465 s, shuffle 0.68 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.30 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 169 -> 78 MB.

@@ -9,6 +9,7 @@ from riverbed.operators.messages import decode_transactions
 from riverbed.operators.sequence import running_aggregate
 from riverbed.plans import sql_fragments as q
 from riverbed.plans.lookups import parse_clicks
+from riverbed.session import checkpoint_dir
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import distinct_messages
 
@@ -95,12 +96,22 @@ def pay_click_settlement(lines: DataFrame, txns: DataFrame, page: str = "pay", w
     """Every click on ``page`` with its user's earliest transaction within ``within_ms``, or nulls.
 
     A busy account may have many clicks and transactions close together, so they are not paired.
+    Only transactions from a stretch of time in which a click of their account may find them are kept.
     One ordered pass from the latest time to the earliest gives each click the next transaction time.
     """
+    checkpoint_dir(txns.sparkSession)
     clicks = parse_clicks(lines).where(F.col("user_click") == page).select("id", F.col("time").alias("click_time"))
-    decoded = decode_transactions(txns, keep=("partition", "offset")).where("id IS NOT NULL AND event_time IS NOT NULL")
-    first = (decoded.groupBy("id", F.unix_millis("event_time").alias("txn_ms"))
-             .agg(F.min(F.struct("partition", "offset", F.col("event_time").alias("txn_time"))).alias("txn")))
+    # a stretch is as long as the limit or longer, so a click's transaction lies in the same one or the next
+    stretch = lambda millis: F.expr(f"{millis} div {max(within_ms, 1000)}L")
+    awaited = (clicks.select(F.col("id").alias("click_id"), stretch("click_time").alias("at"))
+               .select("click_id", F.explode(F.array("at", F.col("at") + 1)).alias("click_stretch")).distinct())
+    decoded = decode_transactions(txns, keep=("partition", "offset")).select(
+        "id", "partition", "offset", F.col("event_time").alias("txn_time"), stretch("unix_millis(event_time)").alias("stretch"))
+    # Clicks have no null ids or times, so transactions with one drop out. With "=", Spark would test for nulls
+    # in a filter below the decoding, which parses every message many times.
+    near = decoded.join(awaited, F.col("id").eqNullSafe(F.col("click_id")) & F.col("stretch").eqNullSafe(F.col("click_stretch")))
+    first = (near.groupBy("id", F.unix_millis("txn_time").alias("txn_ms"))
+             .agg(F.min(F.struct("partition", "offset", "txn_time")).alias("txn")).checkpoint())
     times = (first.select("id", F.col("txn_ms").alias("time"), "txn_ms")
              .union(clicks.distinct().select("id", "click_time", F.lit(None).cast("bigint"))))
     # at equal times the transaction comes first; the complement turns the order round without overflow

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from riverbed.operators.aggregates import group_reduce
+from riverbed.operators.sequence import running_aggregate
 from riverbed.plans import customer_paths as paths
 from riverbed.session import scratch_path
 from riverbed.sources.files import scan_text, scan_text_stream
@@ -49,6 +50,26 @@ def test_settlement_bounds_ties_and_extreme_times(spark):
     assert got == [("u", 0, 5), ("u", 0, 5), ("u", 1, 6), ("u", 1001, None), ("v", 0, None)] and found.count() == 7
 
 
+def test_settlement_orders_only_transactions_near_clicks(spark, monkeypatch):
+    ordered = []
+
+    def watched(rows, *args, **kwargs):
+        ordered.append(rows.where("txn_ms IS NOT NULL").count())
+        return running_aggregate(rows, *args, **kwargs)
+
+    monkeypatch.setattr(paths, "running_aggregate", watched)
+    # made-up transactions of two accounts, ten seconds apart, some without an id, time or value
+    payload = lambda account, t: json.dumps({"id": account, "massage_timestamp": t}).encode()
+    values = [payload(account, 10_000 * k) for account in ("u", "w") for k in range(-20, 20)] + [payload(None, 0), payload("u", None), None]
+    rows = [(None, v, "t", 0, o, dt.datetime(2026, 3, 1)) for o, v in enumerate(values)]
+    clicks = ["u,pay,-10500", "u,pay,-10500", "u,pay,50000", "u,pay,50001", ",pay,0", "w,home,0", None]
+    found = paths.pay_click_settlement(spark.createDataFrame([(c,) for c in clicks], "line string"),
+                                       spark.createDataFrame(rows, ENVELOPE_SCHEMA), within_ms=5000)
+    got = sorted((r.id, r.click_time, r.offset) for r in found.collect())
+    assert got == [("", 0, None), ("u", -10500, 19), ("u", -10500, 19), ("u", 50000, 25), ("u", 50001, None)]
+    assert 2 <= ordered[0] <= 4
+
+
 def test_text_files_as_rows_and_as_a_stream(spark, tmp_path):
     (tmp_path / "a.txt").write_text("one\n\ntwo\n")
     (tmp_path / "b.txt").write_text("three")
